@@ -147,23 +147,30 @@ def _mae(pred: DataFrame) -> float:
     return pred.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
 
 
-def fit_gbt(labelled: DataFrame, grid=((4, 40), (6, 40)), seed: int = 7):
-    """Fit GBT models on train for each (maxDepth, maxIter), keep the best on val.
+def fit_gbt(labelled: DataFrame,
+            grid=(("absolute", 2, 10), ("absolute", 4, 40), ("absolute", 6, 40), ("squared", 4, 40)),
+            seed: int = 7):
+    """Fit GBT models on train for each (loss, maxDepth, maxIter), keep the best val MAE.
+
+    Absolute loss fits conditional medians, which suits an MAE target on
+    small counts; squared loss is kept as a candidate for busier tables.
 
     Returns (model, chosen params).  Validation rows are used only to choose
     among the candidates; no val or test row is used for fitting.
     """
     from pyspark.ml.regression import GBTRegressor
 
-    train = _assembled(labelled.filter(F.col("split") == "train")).select("features", "label")
-    val = _assembled(labelled.filter(F.col("split") == "val")).select("features", "label")
+    train = _assembled(labelled.filter(F.col("split") == "train")).select("features", "label").cache()
+    val = _assembled(labelled.filter(F.col("split") == "val")).select("features", "label").cache()
     best = None
-    for depth, iters in grid:
-        model = GBTRegressor(maxDepth=depth, maxIter=iters, stepSize=0.1, seed=seed,
-                             subsamplingRate=0.8).fit(train)
+    for loss, depth, iters in grid:
+        model = GBTRegressor(lossType=loss, maxDepth=depth, maxIter=iters, stepSize=0.1,
+                             seed=seed, subsamplingRate=0.8).fit(train)
         score = _mae(model.transform(val)) if val.take(1) else 0.0
         if best is None or score < best[0]:
-            best = (score, model, {"maxDepth": depth, "maxIter": iters})
+            best = (score, model, {"lossType": loss, "maxDepth": depth, "maxIter": iters})
+    train.unpersist()
+    val.unpersist()
     return best[1], best[2]
 
 
