@@ -136,29 +136,33 @@ def streaming_hourly_demand(spark: SparkSession, feed_dir: str, out_dir: str, la
 
     A cleaned row counts for its (zone, hour) only if it landed no later than
     the end of that hour, read at the configured UTC offset, plus
-    ``allowed_lateness_hours``.  The watermark follows ``ingested_at``; an
-    hour's state times out once the watermark passes its closing instant and
-    the row is then appended, final.  Rows landing too late go to a side
-    table at ``late_dir``.  Returns the two streaming queries (closed hours,
-    late rows).
+    ``allowed_lateness_hours``.  The watermark follows ``ingested_at`` of every
+    landed record, valid or not, so the feed's landing clock (including any
+    heartbeat records a feed sends while idle) closes hours.  An hour's state
+    times out once the watermark passes its closing instant and the row is
+    then appended, final.  Rows landing too late go to a side table at
+    ``late_dir``.  Returns the two streaming queries (closed hours, late rows).
     """
     lateness_us = cfg.allowed_lateness_hours * 3_600_000_000
     close_at = F.unix_micros(hour_end_instant(F.col(HOUR), cfg.utc_offset_hours)) + F.lit(lateness_us)
-    cleaned = (clean_trips(read_feed(spark, feed_dir, files_per_batch), cfg)
-               .withColumn(HOUR, floor_to_hour(PICKUP))
-               .withColumn("__close_us", close_at))
+
+    def counted_rows(feed: DataFrame) -> DataFrame:
+        return (clean_trips(feed, cfg)
+                .withColumn(HOUR, floor_to_hour(PICKUP))
+                .withColumn("__close_us", close_at))
+
     on_time = F.unix_micros(F.col(INGESTED)) <= F.col("__close_us")
 
-    late = cleaned.filter(~on_time).drop("__close_us")
+    late = counted_rows(read_feed(spark, feed_dir, files_per_batch)).filter(~on_time).drop("__close_us")
     late_q = _run(late.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{checkpoint_root}/late")
                   .option("path", late_dir), "late_trips", processing_time)
 
     update, out_schema, state_schema = _closed_hour_state(cfg)
-    counted = (cleaned.filter(on_time)
+    landed = read_feed(spark, feed_dir, files_per_batch).withWatermark(INGESTED, "0 seconds")
+    counted = (counted_rows(landed).filter(on_time)
                .withColumn("__close_ms", F.floor(F.col("__close_us") / 1000).cast("long"))
-               .select(ZONE, HOUR, FARE, DISTANCE, INGESTED, "__close_ms")
-               .withWatermark(INGESTED, "0 seconds"))
+               .select(ZONE, HOUR, FARE, DISTANCE, INGESTED, "__close_ms"))
     closed = counted.groupBy(ZONE, HOUR).applyInPandasWithState(
         update, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
     main_q = _run(closed.writeStream.format("parquet").outputMode("append")
