@@ -77,3 +77,16 @@ def test_distinct_trips_within_two_percent(spark, data_root):
     r = Q.approx_distinct_trips(spark, d).first()
     assert r.n_rows == spark.read.parquet(f"{d}/trip_records.parquet").count()
     assert abs(r.approx_distinct - exact) <= 0.02 * exact
+
+
+def test_distinct_trips_small_and_odd_rows(spark):
+    from zonecast.operators import approx
+
+    # Repeats, NULLs in different places, NaN and -0.0: five distinct trips.
+    rows = [(1, 5.0, 0.0), (1, 5.0, -0.0), (1, None, 1.0), (None, 5.0, 1.0),
+            (2, float("nan"), 1.0), (2, float("nan"), 1.0), (3, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "VendorID int, trip_distance double, fare_amount double")
+    r = approx.approx_distinct_trips(df).first()
+    assert (r.n_rows, r.approx_distinct) == (7, 5)
+    empty = approx.approx_distinct_trips(df.limit(0)).first()
+    assert (empty.n_rows, empty.approx_distinct) == (0, 0)

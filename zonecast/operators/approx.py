@@ -85,11 +85,24 @@ def _normalised(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return df.withColumns(exprs) if exprs else df
 
 
-def approx_distinct_trips(trips: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact input rows and an estimate of distinct trips (all columns but landing time)."""
+def approx_distinct_trips(trips: DataFrame, buckets: int = 256, rsd: float = 0.04) -> DataFrame:
+    """Exact input rows and an estimate of distinct trips (all columns but landing time).
+
+    One high-precision HyperLogLog keeps tens of thousands of registers in a
+    single aggregation buffer, which is slow to update and merges in one
+    task.  Instead the identity hash picks one of ``buckets`` disjoint
+    sub-streams and each gets a small sketch; the estimates add up.  With
+    256 buckets of 1024 registers the combined relative error is about 0.2%,
+    the partial aggregates stay small, and the final merge is spread over
+    ``buckets`` keys.
+    """
     cols = tuple(c for c in TRIP_IDENTITY_COLUMNS if c in trips.columns)
-    h = trip_identity_hash(cols)
-    return _normalised(trips, cols).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(h, rsd).alias("approx_distinct"),
+    hashed = _normalised(trips, cols).select(trip_identity_hash(cols).alias("_h"))
+    per_bucket = hashed.groupBy(F.pmod(F.col("_h"), F.lit(buckets)).alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.approx_count_distinct("_h", rsd).alias("_d"),
+    )
+    return per_bucket.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("_d"), F.lit(0)).cast("bigint").alias("approx_distinct"),
     )
