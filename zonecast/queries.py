@@ -468,6 +468,21 @@ def scan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feature_table(spark, data_dir)
 
 
+def sink_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly demand written as a committed table (replacing any earlier one), read back."""
+    return preprocess_hourly_demand(spark, data_dir)
+
+
+def sink_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written as a committed table, read back."""
+    return build_feature_table(spark, data_dir)
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five raw trips in (pickup time, zone, fare, distance) order."""
+    return preview_trips(spark, data_dir)
+
+
 def sink_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, val and test read back from their stored tables, labelled."""
     return temporal_split_datasets(spark, data_dir)
@@ -498,6 +513,30 @@ def hour_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cleaned(spark, data_dir).select(ZONE, PICKUP, floor_to_hour(PICKUP).alias(HOUR))
 
 
+def _calendar_field(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _hourly_rows(spark, data_dir).select(ZONE, HOUR, features.calendar_columns()[name].alias(name))
+
+
+def hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour of day (0-23) of each hourly row, from the wall clock."""
+    return _calendar_field(spark, data_dir, "hour")
+
+
+def day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day of week of each hourly row, Monday 0 to Sunday 6."""
+    return _calendar_field(spark, data_dir, "day_of_week")
+
+
+def is_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 for hourly rows on Saturday or Sunday, else 0."""
+    return _calendar_field(spark, data_dir, "is_weekend")
+
+
+def day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day of month (1-31) of each hourly row."""
+    return _calendar_field(spark, data_dir, "day_of_month")
+
+
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand with the four calendar columns appended."""
     return features.add_calendar_features(_hourly_rows(spark, data_dir))
