@@ -3,8 +3,10 @@
 Edges are trip counts between zones, aggregated once from the trips with a
 partial aggregate.  The graph is then bounded by the zone ids (at most
 265 x 265 edges), and the power iteration runs as DataFrame joins.  Lineage
-is cut with a reliable checkpoint every few iterations, which is also when
-convergence is checked.
+is cut with a reliable checkpoint every second iteration, which is also when
+convergence is checked.  The rank table is zone-sized, so each write is
+small, and keeping the plan between checkpoints short saves far more
+planning time than the extra writes cost.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def trip_edges(cleaned: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFr
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300, check_every: int = 10) -> DataFrame:
+             max_iter: int = 300, check_every: int = 2) -> DataFrame:
     """Stationary rank per zone; ranks sum to 1.
 
     Each node passes ``damping`` of its rank to its successors in proportion
