@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import zonecast.queries as Q
 from zonecast.config import PREDICTOR_COLUMNS
 from zonecast.operators.graph import pagerank
-from zonecast.operators.models import ridge_coefficients, rolling_origin_folds
+from zonecast.operators.models import forecast_intervals, ridge_coefficients, rolling_origin_folds
 from zonecast.operators.series import exponential_smoothing_level, dense_hourly_grid, clock_hour_lag_features
 from zonecast.operators.splitting import temporal_split
 from zonecast.operators.features import build_features
@@ -115,3 +115,61 @@ def test_gbt_beats_previous_row_on_test(spark, data_root):
     res = {r.split: r for r in Q.demand_gbt_regressor(spark, f"{data_root}/sf0.01").collect()}
     assert set(res) == {"train", "val", "test"}
     assert res["test"].mae < res["test"].mae_lag_1h
+
+
+def test_forecast_intervals_match_direct_computation(spark, data_root):
+    labelled = temporal_split(build_features(Q.hourly_demand(spark, f"{data_root}/sf0.001")))
+    got = forecast_intervals(labelled).toPandas()
+    pdf = labelled.toPandas()
+    cols = list(PREDICTOR_COLUMNS)
+    train = pdf[pdf.split == "train"]
+    x = np.column_stack([train[cols].to_numpy(float), np.ones(len(train))])
+    pen = np.eye(x.shape[1])
+    pen[-1, -1] = 0
+    w = np.linalg.solve(x.T @ x + pen, x.T @ train.pickup_count.to_numpy(float))
+
+    def predict(df):
+        return df[cols].to_numpy(float) @ w[:-1] + w[-1]
+
+    val = pdf[pdf.split == "val"].assign(resid=lambda d: d.pickup_count - predict(d))
+    q = val.groupby("PULocationID").resid.agg(
+        lo=lambda r: np.percentile(r, 5), hi=lambda r: np.percentile(r, 95), n="size")
+    test = pdf[pdf.split == "test"].assign(forecast=lambda d: predict(d))
+    assert len(got) == len(test)
+    merged = got.merge(test[["PULocationID", "pickup_hour", "forecast"]],
+                       on=["PULocationID", "pickup_hour"], suffixes=("", "_np"))
+    assert len(merged) == len(test)
+    assert np.allclose(merged.forecast, merged.forecast_np, rtol=1e-6, atol=1e-6)
+    for r in merged.itertuples():
+        if r.PULocationID in q.index:
+            band = q.loc[r.PULocationID]
+            assert math.isclose(r.lower, r.forecast_np + band.lo, rel_tol=1e-6, abs_tol=1e-6)
+            assert math.isclose(r.upper, r.forecast_np + band.hi, rel_tol=1e-6, abs_tol=1e-6)
+            assert r.calibration_rows == band.n
+            assert r.covered == (r.lower <= r.pickup_count <= r.upper)
+        else:
+            assert pd.isna(r.lower) and pd.isna(r.upper) and r.calibration_rows == 0
+
+
+def test_forecast_intervals_zone_without_calibration_rows(spark):
+    base = {c: 1.0 for c in PREDICTOR_COLUMNS}
+    t0 = dt.datetime(2024, 1, 2)
+    rows = []
+    for i in range(6):
+        rows.append({**base, "lag_1h": float(i), "PULocationID": 1,
+                     "pickup_hour": t0 + dt.timedelta(hours=i), "pickup_count": 2 * i + 1,
+                     "split": "train"})
+    rows.append({**base, "PULocationID": 1, "pickup_hour": t0 + dt.timedelta(hours=7),
+                 "pickup_count": 9, "split": "val"})
+    rows.append({**base, "PULocationID": 1, "pickup_hour": t0 + dt.timedelta(hours=8),
+                 "pickup_count": 4, "split": "test"})
+    # zone 2 appears only in the test split, so it has nothing to calibrate on
+    rows.append({**base, "PULocationID": 2, "pickup_hour": t0 + dt.timedelta(hours=8),
+                 "pickup_count": 4, "split": "test"})
+    labelled = spark.createDataFrame(pd.DataFrame(rows))
+    got = {r.PULocationID: r for r in forecast_intervals(labelled).collect()}
+    assert got[2].lower is None and got[2].upper is None and got[2].covered is None
+    assert got[2].calibration_rows == 0
+    one = got[1]
+    assert one.calibration_rows == 1
+    assert math.isclose(one.upper - one.lower, 0.0, abs_tol=1e-9)

@@ -10,7 +10,7 @@ Spark ML's distributed GBT.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,6 +190,57 @@ def score_features(features: DataFrame, model) -> DataFrame:
                          (F.col("prediction") - F.col("label")).alias("error"))
 
 
+def linear_forecast(coefficients: DataFrame) -> Column:
+    """Column expression ``intercept + sum(coefficient * predictor)``.
+
+    ``coefficients`` has one row per term (at most one per predictor plus the
+    intercept), so it is read once on the driver and inlined as literals; the
+    forecast then stays inside the generated code of whatever scans the rows.
+    """
+    terms = {r["term"]: r["coefficient"] for r in coefficients.collect()}
+    expr = F.lit(terms.get("intercept", 0.0))
+    for term, w in terms.items():
+        if term != "intercept":
+            expr = expr + F.lit(w) * F.col(term).cast("double")
+    return expr
+
+
+def forecast_intervals(labelled: DataFrame, l2: float = 1.0, coverage: float = 0.9,
+                       calibrate_on: str = "val", score: str = "test") -> DataFrame:
+    """Ridge forecasts for the ``score`` rows with per-zone empirical bands.
+
+    The ridge model is fitted on the training split.  Its residuals
+    (actual - forecast) on the ``calibrate_on`` split give, per zone, the
+    ``(1 - coverage) / 2`` and ``(1 + coverage) / 2`` quantiles (exact,
+    linearly interpolated); each scored row's band is its forecast plus those
+    two residual quantiles.  A zone without calibration rows gets no band.
+    Calibration groups are bounded by the zone's hours in the split, and the
+    per-zone band table (one row per zone) joins back without a shuffle of
+    the scored rows when the planner broadcasts it.
+    """
+    coef = ridge_coefficients(labelled.filter(F.col("split") == "train"), l2=l2)
+    forecast = linear_forecast(coef) if coef.count() else F.lit(None).cast("double")
+    lo_q, hi_q = round((1.0 - coverage) / 2.0, 12), round((1.0 + coverage) / 2.0, 12)
+    resid = F.col(COUNT).cast("double") - F.col("forecast")
+    bands = (labelled.filter(F.col("split") == calibrate_on)
+             .withColumn("forecast", forecast)
+             .groupBy(ZONE)
+             .agg(F.count(F.lit(1)).alias("calibration_rows"),
+                  F.percentile(resid, F.lit(lo_q)).alias("resid_lo"),
+                  F.percentile(resid, F.lit(hi_q)).alias("resid_hi")))
+    scored = (labelled.filter(F.col("split") == score)
+              .select(ZONE, HOUR, COUNT, forecast.alias("forecast")))
+    out = scored.join(bands, on=ZONE, how="left")
+    lower = F.col("forecast") + F.col("resid_lo")
+    upper = F.col("forecast") + F.col("resid_hi")
+    return out.select(
+        ZONE, HOUR, COUNT, "forecast",
+        lower.alias("lower"), upper.alias("upper"),
+        F.when(F.col("resid_lo").isNull(), F.lit(None).cast("boolean"))
+        .otherwise((F.col(COUNT) >= lower) & (F.col(COUNT) <= upper)).alias("covered"),
+        F.coalesce("calibration_rows", F.lit(0)).cast("long").alias("calibration_rows"))
+
+
 def feature_drift_report(labelled: DataFrame,
                          features=PREDICTOR_COLUMNS + (COUNT,)) -> DataFrame:
     """Train vs test mean, train sample std and standardised mean shift per feature."""

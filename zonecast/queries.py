@@ -413,6 +413,11 @@ def demand_ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.ridge_coefficients(labelled.filter(F.col("split") == "train"))
 
 
+def zone_demand_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge forecasts of the test rows with per-zone 90% bands calibrated on val."""
+    return models.forecast_intervals(splitting.temporal_split(_feature_rows(spark, data_dir)))
+
+
 def demand_gbt_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree demand model: train, tune on val, MAE per split; model saved."""
     labelled = _stored_splits(spark, data_dir, "gbt")
