@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,7 @@ from zonecast.session import checkpoint_dir
 
 UNKNOWN = "und"
 CODE_BITS = 12  # per character; letters beyond the alphabet share one code
+TEXTS_AT_ONCE = 256
 GAP, OTHER = 0, (1 << CODE_BITS) - 1
 PREDICTION = T.StructType([
     T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()),
@@ -86,7 +88,7 @@ class LanguageModel:
     def cross_entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character for each text and language, and the number of characters scored."""
         total, count = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), dtype=np.int64)
-        room, pad = max(1 << 16, (1 << 22) // max(1, len(self.langs))), np.zeros(self.order - 2, dtype=np.uint64)
+        room, pad = max(1 << 14, (1 << 20) // max(1, len(self.langs))), np.zeros(self.order - 2, dtype=np.uint64)
 
         def flush(parts: list[tuple[int, np.ndarray]]) -> None:
             grams = [_grams(codes, self.order) for _, codes in parts]
@@ -115,6 +117,9 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """``lang, score, cross_entropy, accepted`` of each text."""
+        if not self.langs:
+            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "cross_entropy": np.nan,
+                                 "accepted": False})
         rate, count = self.cross_entropies(texts)
         known = count > 0
         best = rate.argmin(axis=1)
@@ -259,12 +264,14 @@ def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column], C
     """
     shared = spark.sparkContext.broadcast(model)
 
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        if not shared.value.langs:
-            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "cross_entropy": np.nan,
-                                 "accepted": False})
-        return shared.value.predict([None if pd.isna(t) else t for t in texts])
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(texts.slice(lo, TEXTS_AT_ONCE).to_pylist())
+                 for lo in range(0, max(1, len(texts)), TEXTS_AT_ONCE)]
+        return pa.StructArray.from_arrays([
+            pa.array(column, type=kind, from_pandas=True) for column, kind in zip(
+                (pd.concat(found)[f.name] for f in PREDICTION), (pa.string(), pa.float64(), pa.float64(), pa.bool_()))],
+            names=PREDICTION.names)
 
-    predict.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
-    udf = F.pandas_udf(predict, PREDICTION)
+    predict.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    udf = F.arrow_udf(predict, PREDICTION)
     return lambda text: udf(text.cast("string"))
