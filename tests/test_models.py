@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import zonecast.queries as Q
 from zonecast.config import PREDICTOR_COLUMNS
 from zonecast.operators.graph import pagerank
-from zonecast.operators.models import forecast_intervals, ridge_coefficients, rolling_origin_folds
+from zonecast.operators.models import fold_labels, forecast_intervals, ridge_coefficients, rolling_origin_folds
 from zonecast.operators.series import exponential_smoothing_level, dense_hourly_grid, clock_hour_lag_features
 from zonecast.operators.splitting import temporal_split
 from zonecast.operators.features import build_features
@@ -90,7 +90,7 @@ def test_exponential_smoothing_recurrence(spark):
 
 def test_rolling_origin_folds_on_known_hours(spark):
     feats = build_features(hourly_series(spark, 1, [1] * (24 + 12)))  # 12 distinct hours
-    rows = {(r.fold, r.role): r for r in rolling_origin_folds(feats).collect()}
+    rows = {(r.fold, r.role): r for r in rolling_origin_folds(fold_labels(feats)).collect()}
     assert len(rows) == 10
     b = 12 // 6
     for i in range(1, 6):

@@ -94,3 +94,18 @@ def test_sorted_outputs_have_total_order(spark, data_root):
     assert [r.row_num for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r.pickup_hour, r.PULocationID) for r in rows]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_stored_positions_lose_no_row(spark, data_root, scratch, coalesce):
+    d = f"{data_root}/sf0.1"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        for name, rows in (("hourly", Q.hourly_demand_sorted(spark, d)), ("features", Q.features_by_hour(spark, d))):
+            rows.write.parquet(f"{scratch}/{name}")
+        expected = {"hourly": Q.hourly_demand(spark, d).count(), "features": Q.build_feature_table(spark, d).count()}
+        for name, order in (("hourly", ["PULocationID", "pickup_hour"]), ("features", ["pickup_hour", "PULocationID"])):
+            got = spark.read.parquet(f"{scratch}/{name}").toPandas().sort_values(order)
+            assert got["row_num"].tolist() == list(range(1, expected[name] + 1))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -60,15 +60,31 @@ def test_refresh_resumes_after_a_stop(spark, data_root, scratch):
     root = f"{scratch}/b"
     jobs.preprocess_job(spark, trips, f"{root}/hourly_demand")
     hourly = read_table(spark, f"{root}/hourly_demand")
-    from zonecast.sources.tables import write_marker
+    from zonecast.config import DEFAULT_CONFIG
+    from zonecast.sources.tables import input_version, write_marker
     write_marker(spark, f"{root}/_progress/preprocess", json.dumps({
-        "raw": spark.read.parquet(trips).count(),
-        "cleaned": hourly.agg(F.sum("pickup_count")).first()[0], "hourly": hourly.count()}))
+        "source": f"{input_version(spark, trips)} {DEFAULT_CONFIG}", "counts": {
+            "raw": spark.read.parquet(trips).count(),
+            "cleaned": hourly.agg(F.sum("pickup_count")).first()[0], "hourly": hourly.count()}}))
     resumed = {r.stage: r.n_rows for r in jobs.refresh_job(spark, trips, root).collect()}
     assert resumed == full
     assert read_marker(spark, f"{root}/_progress/splits") is not None
     assert full["train"] + full["val"] + full["test"] == full["features"]
     assert full["cleaned"] <= full["raw"]
+    # A finished run doesn't stand in the way of a larger feed.
+    larger = f"{scratch}/larger"
+    spark.read.parquet(trips).union(spark.read.parquet(trips)).write.parquet(larger)
+    again = {r.stage: r.n_rows for r in jobs.refresh_job(spark, larger, root).collect()}
+    assert again["raw"] == 2 * full["raw"] and again["cleaned"] == 2 * full["cleaned"]
+    assert read_table(spark, f"{root}/hourly_demand").agg(F.sum("pickup_count")).first()[0] == again["cleaned"]
+
+
+def test_quarantine_of_an_empty_feed(spark, data_root, scratch):
+    trips = spark.read.parquet(f"{data_root}/sf0.001/trip_records.parquet")
+    trips.limit(0).write.parquet(f"{scratch}/none")
+    jobs.quarantine_job(spark, f"{scratch}/none", f"{scratch}/q")
+    assert jobs.read_cleaned(spark, f"{scratch}/q").columns == trips.columns
+    assert jobs.read_quarantine(spark, f"{scratch}/q").count() == 0
 
 
 def test_quarantine_and_cleaned_partition_the_input(spark, data_root, scratch):

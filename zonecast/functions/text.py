@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _strip(c: Column) -> Column:
+    """Any white space removed at both ends, not only blanks."""
+    return F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def trimmed_lower(c: Column | str) -> Column:
     """Lower-case with surrounding white space removed."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(c))
+    return F.lower(_strip(c))
 
 
 @F.pandas_udf(T.StringType())
@@ -30,4 +35,4 @@ def _nfc(s: pd.Series) -> pd.Series:
 def nfc_trimmed(c: Column | str) -> Column:
     """Surrounding white space removed, then Unicode NFC (composed) form."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.trim(_nfc(c))
+    return _strip(_nfc(c))

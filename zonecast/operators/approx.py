@@ -9,7 +9,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.config import COUNT, DROPOFF_ZONE, FARE, HOUR, PICKUP, TRIP_IDENTITY_COLUMNS, ZONE
@@ -54,11 +54,12 @@ def heavy_od_pairs(cleaned: DataFrame, share: float = 0.001) -> DataFrame:
 
     The pair space is bounded by the zone ids (265 x 265), so counting every
     pair with a partial aggregate already runs in bounded memory per task,
-    and its counts are exact; the total trips enter as a scalar subquery.
+    and its counts are exact; they add up to the total.
     """
     pairs = cleaned.groupBy(ZONE, DROPOFF_ZONE).agg(F.count(F.lit(1)).alias("est_trips"))
-    total = cleaned.agg(F.count(F.lit(1))).scalar()
-    return pairs.filter(F.col("est_trips") >= total * F.lit(share))
+    total = F.sum("est_trips").over(Window.partitionBy())
+    return pairs.withColumn("__total", total).filter(F.col("est_trips") >= F.col("__total") * F.lit(share)).drop(
+        "__total")
 
 
 def trip_identity_hash(columns: tuple[str, ...] = TRIP_IDENTITY_COLUMNS) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonecast.config import COUNT, HOUR, PREDICTOR_COLUMNS, ZONE
-from zonecast.operators.ordering import with_row_numbers
 
 BASELINE_PREDICTORS = ("lag_1h", "lag_24h", "rolling_24h_mean")
 
@@ -47,8 +46,8 @@ def naive_baseline_eval(labelled: DataFrame,
 def hour_positions(features: DataFrame) -> DataFrame:
     """Distinct pickup hours with their 0-based ascending position."""
     hours = features.select(HOUR).distinct()
-    return with_row_numbers(hours, [F.col(HOUR).asc()], "__rn").select(
-        HOUR, (F.col("__rn") - 1).alias("hour_pos"))
+    # One row per hour of the time span, however many trips there are.
+    return hours.select(HOUR, (F.row_number().over(Window.orderBy(HOUR)) - 1).cast("long").alias("hour_pos"))
 
 
 def fold_labels(features: DataFrame, k: int = 5) -> DataFrame:
@@ -69,13 +68,12 @@ def fold_labels(features: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def rolling_origin_folds(features: DataFrame, k: int = 5) -> DataFrame:
+def rolling_origin_folds(labelled: DataFrame, k: int = 5) -> DataFrame:
     """Per (fold, role): rows, first and last hour, for k expanding-window folds.
 
-    Rows are first counted per hour (bounded by the time span); the hours are
+    ``labelled`` comes from ``fold_labels``.  Rows are first counted per hour (bounded by the time span); the hours are
     then expanded into their k fold roles.
     """
-    labelled = fold_labels(features, k)
     per_hour = labelled.groupBy(HOUR, "hour_pos", "fold_width").agg(
         F.count(F.lit(1)).alias("n"))
     folds = F.sequence(F.lit(1), F.lit(k))
@@ -87,7 +85,7 @@ def rolling_origin_folds(features: DataFrame, k: int = 5) -> DataFrame:
     stats = assigned.groupBy("fold", "role").agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.min(HOUR).alias("start_hour"), F.max(HOUR).alias("end_hour"))
-    spark = features.sparkSession
+    spark = labelled.sparkSession
     spine = spark.range(1, k + 1).select(F.col("id").cast("int").alias("fold")).select(
         "fold", F.explode(F.array(F.lit("fit"), F.lit("check"))).alias("role"))
     return (spine.join(stats.withColumn("fold", F.col("fold").cast("int")),

@@ -2,34 +2,33 @@
 
 Stored tables are unordered; a report that needs positions gets them here.
 ``with_row_numbers`` avoids a global window (which would pull every row into
-one task): the rows are range-partitioned by a global sort, each partition
-numbers its own rows, and a small table of per-partition counts (one row per
-partition) gives each partition its offset.
+one task): rows are numbered within each value of the first ordering column,
+and the running total of rows under smaller values gives each its offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonecast.session import checkpoint_dir
 
-def with_row_numbers(df: DataFrame, order: list[Column], name: str = "row_num") -> DataFrame:
-    """Append 1-based positions of ``df`` ordered by ``order`` (a total order)."""
-    part = "__part"
-    local = "__local"
-    ranged = df.orderBy(*order).withColumn(part, F.spark_partition_id())
-    numbered = ranged.withColumn(
-        local, F.row_number().over(Window.partitionBy(part).orderBy(*order))
-    )
-    counts = numbered.groupBy(part).agg(F.max(local).alias("__n"))
-    offsets = counts.select(
-        part,
-        (F.sum("__n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"),
-    )
-    # One row per partition: a bounded table, safe to broadcast.
-    return (
-        numbered.join(F.broadcast(offsets), on=part, how="inner")
-        .withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col(local)).cast("long"))
-        .drop(part, local, "__offset")
-    )
+
+def with_row_numbers(df: DataFrame, order: list[str], name: str = "row_num") -> DataFrame:
+    """Append 1-based positions of ``df`` in ascending order of the named columns.
+
+    The columns must give a total order, and the first one should have many
+    values with few rows each.  ``df`` is computed once and stored, as it is read
+    for the counts and for the rows.
+    """
+    checkpoint_dir(df.sparkSession)
+    rows = df.checkpoint()
+    first, rest = order[0], order[1:] or order
+    earlier = Window.orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(first).count().select(
+        F.col(first).alias("__first"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__offset"))
+    within = F.row_number().over(Window.partitionBy(first).orderBy(*rest))
+    return (rows.withColumn(name, within)
+            .join(offsets, F.col(first).eqNullSafe(F.col("__first")))
+            .withColumn(name, (F.col(name) + F.col("__offset")).cast("long"))
+            .drop("__first", "__offset"))

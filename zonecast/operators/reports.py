@@ -31,7 +31,7 @@ def hourly_coverage(hourly: DataFrame) -> DataFrame:
     )
 
 
-def target_summary(df: DataFrame, column: str = COUNT) -> DataFrame:
+def target_summary(df: DataFrame, column: str = COUNT, by: tuple[str, ...] = ()) -> DataFrame:
     """n, mean, sample std, min, exact interpolated quartiles and max of a column.
 
     Quartiles interpolate linearly at position (n - 1) * q, the same rule as
@@ -41,7 +41,7 @@ def target_summary(df: DataFrame, column: str = COUNT) -> DataFrame:
     """
     c = F.col(column).cast("double")
     q = F.percentile(c, [0.25, 0.5, 0.75])
-    return df.agg(
+    return df.groupBy(*by).agg(
         F.count(c).alias("n"),
         F.avg(c).alias("mean"),
         F.stddev_samp(c).alias("std"),
@@ -49,7 +49,7 @@ def target_summary(df: DataFrame, column: str = COUNT) -> DataFrame:
         q.alias("q"),
         F.max(c).alias("max"),
     ).select(
-        "n", "mean",
+        *by, "n", "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"),
         "min",
         F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
@@ -57,14 +57,15 @@ def target_summary(df: DataFrame, column: str = COUNT) -> DataFrame:
     )
 
 
-def feature_audit(hourly: DataFrame, features: DataFrame) -> DataFrame:
-    """Rows entering feature building, kept, dropped, and the feature column count."""
-    before = hourly.agg(F.count(F.lit(1)).alias("n_before"))
-    after = features.agg(F.count(F.lit(1)).alias("n_after"))
-    return before.select(
-        "n_before",
-        after.select("n_after").scalar().alias("n_after"),
-    ).select(
+def feature_audit(features: DataFrame) -> DataFrame:
+    """Rows entering feature building, kept, dropped, and the feature column count.
+
+    ``features`` still holds the rows with missing values, so one pass counts both.
+    """
+    complete = ~F.exists(F.array(*[F.col(c).isNull() | F.coalesce(F.isnan(c), F.lit(False))
+                                   if t in ("double", "float") else F.col(c).isNull()
+                                   for c, t in features.dtypes]), lambda x: x)
+    return features.agg(F.count(F.lit(1)).alias("n_before"), F.count_if(complete).alias("n_after")).select(
         "n_before", "n_after",
         (F.col("n_before") - F.col("n_after")).alias("n_dropped"),
         F.lit(len(FEATURE_COLUMNS)).cast("int").alias("n_columns"),
@@ -88,12 +89,11 @@ def preview_trips(trips: DataFrame, n: int = 5) -> DataFrame:
 
 def hourly_demand_sorted(hourly: DataFrame) -> DataFrame:
     """Hourly demand with 1-based positions in (zone, hour) order."""
-    numbered = with_row_numbers(hourly, [F.col(ZONE).asc(), F.col(HOUR).asc()])
+    numbered = with_row_numbers(hourly, [ZONE, HOUR])
     return numbered.select("row_num", ZONE, HOUR, COUNT, "avg_fare", "avg_distance")
 
 
 def features_by_hour(features: DataFrame) -> DataFrame:
     """Feature rows with 1-based positions in (hour, zone) order."""
-    numbered = with_row_numbers(features.select(ZONE, HOUR, COUNT),
-                                [F.col(HOUR).asc(), F.col(ZONE).asc()])
+    numbered = with_row_numbers(features.select(ZONE, HOUR, COUNT), [HOUR, ZONE])
     return numbered.select("row_num", ZONE, HOUR, COUNT)

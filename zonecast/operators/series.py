@@ -31,18 +31,23 @@ def _w():
 def dense_hourly_grid(hourly: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every clock hour of the study window for every zone with an hourly row.
 
-    Hours are generated per zone with ``sequence`` + ``explode`` (no cross
-    join), then the observed rows are left-joined; missing hours get count 0
-    and NULL means.
+    Each row also gives the missing hours before it, back to the zone's previous
+    row, and a zone's last row those after it; they get count 0 and NULL means.
     """
-    zones = hourly.select(ZONE).distinct()
     last_hour = F.timestamp_add("HOUR", F.lit(-1), wall_clock(cfg.period_end))
-    grid = zones.select(ZONE, F.explode(F.sequence(
-        wall_clock(cfg.period_start), last_hour, F.expr("INTERVAL 1 HOUR"))).alias(HOUR))
-    observed = hourly.select(ZONE, HOUR, COUNT, "avg_fare", "avg_distance")
-    return (grid.join(observed, on=[ZONE, HOUR], how="left")
-            .select(ZONE, HOUR, F.coalesce(F.col(COUNT), F.lit(0)).cast("long").alias(COUNT),
-                    "avg_fare", "avg_distance"))
+    hours = lambda a, b: F.when(a <= b, F.sequence(a, b, F.expr("INTERVAL 1 HOUR"))).otherwise(
+        F.array().cast("array<timestamp_ntz>"))
+    after = lambda c: F.timestamp_add("HOUR", F.lit(1), c)
+    own = F.col(HOUR)
+    begin = F.coalesce(after(F.lag(own).over(_w())), wall_clock(cfg.period_start))
+    tail = F.when(F.lead(own).over(_w()).isNull(), hours(after(own), last_hour)).otherwise(
+        F.array().cast("array<timestamp_ntz>"))
+    filled = hourly.withColumn("__hours", F.concat(hours(begin, own), tail)).withColumn(
+        "__hour", F.explode("__hours"))
+    real = F.col("__hour") == own
+    return filled.select(
+        ZONE, F.col("__hour").alias(HOUR), F.when(real, F.col(COUNT)).otherwise(F.lit(0)).cast("long").alias(COUNT),
+        F.when(real, F.col("avg_fare")).alias("avg_fare"), F.when(real, F.col("avg_distance")).alias("avg_distance"))
 
 
 def clock_hour_lag_features(grid: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:

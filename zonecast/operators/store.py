@@ -53,8 +53,8 @@ def reconcile_demand_store(store: DataFrame, fresh: DataFrame,
     """Zone-hours in [start, end) whose stored and recomputed counts differ.
 
     status is 'changed', 'missing_in_store' or 'missing_in_fresh'.  Both sides
-    are bounded by zones x hours, and the filters on pickup_hour reach the
-    scans of both.
+    are bounded by zones x hours.  The filter on pickup_hour reaches the store's
+    scan; recomputed demand is best restricted by pickup time before it is counted.
     """
     in_range = (F.col(HOUR) >= wall_clock(start)) & (F.col(HOUR) < wall_clock(end))
     s = compact_demand_store(store.filter(in_range)).select(

@@ -23,7 +23,7 @@ from zonecast.operators.splitting import (
     check_ratios, label_splits, split_cutoffs, split_summary,
 )
 from zonecast.operators.store import compact_demand_store, upsert_hourly_demand
-from zonecast.sources.tables import commit_table, read_marker, read_table, write_marker
+from zonecast.sources.tables import commit_table, input_version, read_marker, read_table, write_marker
 from zonecast.sources.trips import read_trips
 
 
@@ -87,17 +87,22 @@ def refresh_job(spark: SparkSession, trips_path: str, root: str,
     """Trips -> hourly demand -> features -> splits, resumable after a stop.
 
     Each stage reads the table the previous stage stored.  After a stage
-    commits, a progress marker records its row counts; a rerun with the same
-    ``root`` skips stages whose marker exists and resumes at the first stage
-    without one, so the final tables and counts equal one uninterrupted run.
-    Returns one row per stage with its row count.
+    commits, a progress marker records its row counts and what input they stem
+    from.  A rerun with the same ``root`` skips the stages that are marked for the
+    present input and settings, so it resumes after a stop, and starts anew once
+    the feed has changed.  Returns one row per stage with its row count.
     """
     progress = f"{root}/_progress"
+    source = f"{input_version(spark, trips_path)} {cfg}"
     counts: dict[str, int] = {}
 
     def done(stage: str) -> dict | None:
         text = read_marker(spark, f"{progress}/{stage}")
-        return None if text is None else json.loads(text)
+        mark = None if text is None else json.loads(text)
+        return mark["counts"] if mark and mark["source"] == source else None
+
+    def mark(stage: str, state: dict) -> None:
+        write_marker(spark, f"{progress}/{stage}", json.dumps({"source": source, "counts": state}))
 
     state = done("preprocess")
     if state is None:
@@ -109,14 +114,14 @@ def refresh_job(spark: SparkSession, trips_path: str, root: str,
         state = {"raw": trips.count(),
                  "cleaned": int(hourly.agg(F.coalesce(F.sum("pickup_count"), F.lit(0))).first()[0]),
                  "hourly": hourly.count()}
-        write_marker(spark, f"{progress}/preprocess", json.dumps(state))
+        mark("preprocess", state)
     counts.update(state)
 
     state = done("features")
     if state is None:
         _features, report = feature_job(spark, f"{root}/hourly_demand", f"{root}/features", cfg)
         state = {"features": report["n_after"]}
-        write_marker(spark, f"{progress}/features", json.dumps(state))
+        mark("features", state)
     counts.update(state)
 
     state = done("splits")
@@ -125,7 +130,7 @@ def refresh_job(spark: SparkSession, trips_path: str, root: str,
         per = {r["split"]: r["n"] for r in stored.groupBy("split").agg(
             F.count(F.lit(1)).alias("n")).collect()}
         state = {s: int(per.get(s, 0)) for s in SPLITS}
-        write_marker(spark, f"{progress}/splits", json.dumps(state))
+        mark("splits", state)
     counts.update(state)
 
     schema = T.StructType([T.StructField("stage", T.StringType()),
@@ -133,29 +138,25 @@ def refresh_job(spark: SparkSession, trips_path: str, root: str,
     return spark.createDataFrame([(s, int(counts[s])) for s in STAGES], schema)
 
 
-def quarantine_job(spark: SparkSession, trips_path: str, out_path: str,
+def quarantine_job(spark: SparkSession, trips_path: str, out_root: str,
                    cfg: DemandConfig = DEFAULT_CONFIG) -> None:
-    """Split raw trips into kept and rejected in one pass over the feed.
+    """Split raw trips into a table of kept and one of rejected rows, each even when empty.
 
-    Stores one table partitioned by ``outcome`` ('kept' / 'rejected'), every
-    input column plus ``reasons``; ``read_cleaned`` and ``read_quarantine``
-    read one side each with partition pruning.
+    ``cleaned`` has exactly the input columns, ``quarantine`` also ``reasons``.
     """
-    trips = read_trips(spark, trips_path, check=True)
-    labelled = with_reasons(trips, cfg).withColumn(
-        "outcome", F.when(F.size("reasons") > 0, F.lit("rejected")).otherwise(F.lit("kept")))
-    commit_table(labelled, out_path, partition_by=["outcome"])
+    labelled = with_reasons(read_trips(spark, trips_path, check=True), cfg)
+    commit_table(labelled.filter(F.size("reasons") > 0), f"{out_root}/quarantine")
+    commit_table(labelled.filter(F.size("reasons") == 0).drop("reasons"), f"{out_root}/cleaned")
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected rows with all input columns and their ``reasons``."""
-    return read_table(spark, path).filter(F.col("outcome") == "rejected").drop("outcome")
+    return read_table(spark, f"{root}/quarantine")
 
 
-def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
+def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
     """Kept rows with exactly the input columns."""
-    return (read_table(spark, path).filter(F.col("outcome") == "kept")
-            .drop("outcome", "reasons"))
+    return read_table(spark, f"{root}/cleaned")
 
 
 def compact_store_job(spark: SparkSession, store_path: str, out_path: str) -> DataFrame:

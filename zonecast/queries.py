@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from zonecast.config import (
     COUNT, DEFAULT_CONFIG, DISTANCE, FARE, FEATURE_COLUMNS, HOUR, PICKUP, SPLITS, ZONE,
 )
-from zonecast.functions.time import floor_to_hour
+from zonecast.functions.time import floor_to_hour, wall_clock
 from zonecast.operators import analytics, approx, cleaning, features, graph, models
 from zonecast.operators import quality, reports, series, splitting, store
 from zonecast.operators.demand import hourly_demand as _hourly
@@ -96,8 +96,8 @@ def cleaning_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store kept and rejected trips in one pass; return the rejected rows' key columns."""
-    path = f"{work_root(spark, 'quarantine')}/trips_by_outcome"
+    """Store kept and rejected trips in a table each; return the rejected rows' key columns."""
+    path = work_root(spark, "quarantine")
     jobs.quarantine_job(spark, f"{data_dir}/trip_records.parquet", path)
     return jobs.read_quarantine(spark, path).select(
         PICKUP, ZONE, FARE, DISTANCE, "ingested_at", "reasons")
@@ -176,8 +176,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows entering, dropped by and kept after feature building."""
-    hourly = _hourly_rows(spark, data_dir)
-    return reports.feature_audit(hourly, features.build_features(hourly))
+    return reports.feature_audit(features.all_feature_columns(_hourly_rows(spark, data_dir)))
 
 
 def target_summary_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +233,10 @@ def upsert_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_demand_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone-hours in the store's January hours whose counts disagree with the feed."""
-    return store.reconcile_demand_store(_store(spark, data_dir), _hourly_rows(spark, data_dir))
+    start, end = "2024-01-01 00:00:00", "2024-01-04 00:00:00"
+    trips = _cleaned(spark, data_dir).filter(
+        (F.col(PICKUP) >= wall_clock(start)) & (F.col(PICKUP) < wall_clock(end)))
+    return store.reconcile_demand_store(_store(spark, data_dir), _hourly(trips), start, end)
 
 
 # -------------------------------------------------------------- analytics
@@ -403,8 +405,10 @@ def naive_baseline_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_origin_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and hour bounds of expanding-window cross-validation folds."""
-    return models.rolling_origin_folds(_feature_rows(spark, data_dir))
+    """Store a fold label per feature row; return the folds' rows and hour bounds."""
+    path = f"{work_root(spark, 'folds')}/fold_labels"
+    commit_table(models.fold_labels(_feature_rows(spark, data_dir)), path)
+    return models.rolling_origin_folds(read_table(spark, path))
 
 
 def demand_ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -610,8 +614,12 @@ def distinct_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distribution of pickup_count over hourly demand (and, per split, features)."""
-    return reports.target_summary(_hourly_rows(spark, data_dir))
+    """Distribution of pickup_count over hourly demand and over each split of the features."""
+    path = f"{work_root(spark, 'target-summary')}/hourly_demand"
+    commit_table(_hourly_rows(spark, data_dir), path)
+    hourly = read_table(spark, path)
+    labelled = splitting.temporal_split(features.build_features(hourly)).select(F.col("split").alias("part"), COUNT)
+    return reports.target_summary(hourly.select(F.lit("hourly").alias("part"), COUNT).union(labelled), by=("part",))
 
 
 def sort_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -626,5 +634,5 @@ def sort_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_with_positions(df: DataFrame, order: list[str]) -> DataFrame:
     """Any DataFrame with 1-based positions in the given column order."""
-    return with_row_numbers(df, [F.col(c).asc() for c in order])
+    return with_row_numbers(df, order)
 

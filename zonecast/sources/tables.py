@@ -120,3 +120,10 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a marker written by ``write_marker``, or None if absent."""
     return _read_text(spark, path)
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """Names the present state of an input: its path, files, bytes and time of change."""
+    _jvm, _conf, p, fs = _jvm_fs(spark, path)
+    held = fs.getContentSummary(p)
+    return f"{path} {held.getFileCount()} {held.getLength()} {fs.getFileStatus(p).getModificationTime()}"

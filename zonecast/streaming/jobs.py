@@ -9,7 +9,7 @@ them again (same checkpoint) when more files have landed, or pass
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -131,7 +131,8 @@ def _closed_hour_state(cfg: DemandConfig):
 
 def streaming_hourly_demand(spark: SparkSession, feed_dir: str, out_dir: str, late_dir: str,
                             checkpoint_root: str, cfg: DemandConfig = DEFAULT_CONFIG,
-                            files_per_batch: int = 1, processing_time: str | None = None):
+                            files_per_batch: int = 1, processing_time: str | None = None,
+                            disorder: str = "1 hour"):
     """Hourly demand that closes each hour after a fixed allowed lateness.
 
     A cleaned row counts for its (zone, hour) only if it landed no later than
@@ -142,6 +143,10 @@ def streaming_hourly_demand(spark: SparkSession, feed_dir: str, out_dir: str, la
     times out once the watermark passes its closing instant and the row is
     then appended, final.  Rows landing too late go to a side table at
     ``late_dir``.  Returns the two streaming queries (closed hours, late rows).
+
+    ``disorder`` is how far landing times may run behind those of files read
+    before.  It postpones closing by as much and changes no count.  A run that
+    ends by itself fails if rows came further out of order, since they are lost.
     """
     lateness_us = cfg.allowed_lateness_hours * 3_600_000_000
     close_at = F.unix_micros(hour_end_instant(F.col(HOUR), cfg.utc_offset_hours)) + F.lit(lateness_us)
@@ -159,7 +164,7 @@ def streaming_hourly_demand(spark: SparkSession, feed_dir: str, out_dir: str, la
                   .option("path", late_dir), "late_trips", processing_time)
 
     update, out_schema, state_schema = _closed_hour_state(cfg)
-    landed = read_feed(spark, feed_dir, files_per_batch).withWatermark(INGESTED, "0 seconds")
+    landed = read_feed(spark, feed_dir, files_per_batch).withWatermark(INGESTED, disorder)
     counted = (counted_rows(landed).filter(on_time)
                .withColumn("__close_ms", F.floor(F.col("__close_us") / 1000).cast("long"))
                .select(ZONE, HOUR, FARE, DISTANCE, INGESTED, "__close_ms"))
@@ -168,6 +173,10 @@ def streaming_hourly_demand(spark: SparkSession, feed_dir: str, out_dir: str, la
     main_q = _run(closed.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{checkpoint_root}/closed")
                   .option("path", out_dir), "closed_hours", processing_time)
+    if not processing_time:
+        lost = sum(op["numRowsDroppedByWatermark"] for p in main_q.recentProgress for op in p["stateOperators"])
+        if lost:
+            raise RuntimeError(f"{lost} rows landed further out of order than {disorder}; allow more disorder")
     return main_q, late_q
 
 
@@ -205,7 +214,7 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(s.getPath().getName().startswith("batch_id=")
+    return fs.exists(p) and any(s.getPath().getName().startswith("landing_date=")
                                 for s in fs.listStatus(p))
 
 
@@ -214,18 +223,18 @@ def _dedup_writer(out_dir: str, horizon_hours: int):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Earliest landing of each trip within this delivery.
-        first = batch.groupBy(*keys).agg(F.min(INGESTED).alias(INGESTED))
-        if _has_data(spark, out_dir):
-            passed = spark.read.parquet(out_dir)
-            start = first.agg(F.min(INGESTED)).scalar()
-            recent = passed.filter(
-                (F.col("batch_id") < batch_id)
-                & (F.col(INGESTED) >= start - F.expr(f"INTERVAL {horizon_hours} HOURS")))
-            cond = [first[k].eqNullSafe(recent[k]) for k in keys]
-            first = first.join(recent.select(*keys), on=cond, how="left_anti")
-        (first.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(out_dir))
+        landed = batch.select(*keys, INGESTED).distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        seen = landed
+        first_date = batch.agg(F.to_date(F.min(INGESTED) - F.expr(f"INTERVAL {horizon_hours} HOURS"))).first()[0]
+        if first_date is not None and _has_data(spark, out_dir):
+            earlier = spark.read.parquet(out_dir).filter(
+                (F.col("landing_date") >= F.lit(first_date)) & (F.col("batch_id") < batch_id))
+            seen = landed.unionByName(earlier.select(*keys, INGESTED, "batch_id"))
+        before = F.lag(INGESTED).over(Window.partitionBy(*keys).orderBy(INGESTED, "batch_id"))
+        repeated = before >= F.col(INGESTED) - F.expr(f"INTERVAL {horizon_hours} HOURS")
+        (seen.withColumn("passed", ~F.coalesce(repeated, F.lit(False))).filter(F.col("batch_id") == batch_id)
+         .withColumn("landing_date", F.to_date(INGESTED))
+         .write.mode("overwrite").partitionBy("landing_date", "batch_id").parquet(out_dir))
     return write
 
 
@@ -235,13 +244,11 @@ def dedup_feed(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str
     """Pass each distinct trip once, at its first landing, dropping later copies.
 
     A row passes when no copy of the same trip (all columns but
-    ``ingested_at`` equal, NULL equal to NULL) passed within the last
-    ``horizon_hours`` of landing time; among copies in one delivery the
-    earliest passes.  The passed rows themselves are the state: each
-    micro-batch anti-joins against the recently passed rows of earlier
-    batches, read with partition pruning on ``batch_id`` and a pushed-down
-    landing-time bound, and overwrites only its own ``batch_id`` partition, so
-    a replayed batch neither repeats nor loses a trip.
+    ``ingested_at`` equal, NULL equal to NULL) landed within the last
+    ``horizon_hours``, whether that copy passed or not.  Landed trips are stored
+    by landing date with a ``passed`` flag, so a micro-batch reads only the dates
+    within the horizon.  It overwrites only its own partitions, so a replayed
+    batch neither repeats nor loses a trip.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     feed = read_feed(spark, feed_dir, files_per_batch)
@@ -251,8 +258,8 @@ def dedup_feed(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str
 
 
 def read_dedup_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Trips passed by ``dedup_feed``, without the batch column."""
-    return spark.read.parquet(out_dir).drop("batch_id")
+    """Trips passed by ``dedup_feed``, without its own columns."""
+    return spark.read.parquet(out_dir).filter("passed").drop("passed", "landing_date", "batch_id")
 
 
 def surge_alerts(closed_hours: DataFrame, history: int = 24, min_history: int = 8,
@@ -262,7 +269,6 @@ def surge_alerts(closed_hours: DataFrame, history: int = 24, min_history: int =
     baseline is the mean count of up to ``history`` earlier rows of the zone;
     an alert needs ``min_history`` earlier rows and at least ``min_count`` trips.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy(ZONE).orderBy(HOUR).rowsBetween(-history, -1)
     scored = closed_hours.select(ZONE, HOUR, COUNT,
                                  F.count(F.col(COUNT)).over(w).alias("__k"),
