@@ -110,3 +110,22 @@ def test_schema_check_names_the_problem(spark, scratch):
     report = {r.column_name: r for r in trip_schema_report(spark.read.parquet(f"{scratch}/bad")).collect()}
     assert report["PULocationID"].present and not report["PULocationID"].type_ok
     assert not report["fare_amount"].present and report["fare_amount"].n_null is None
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "Asia/Tokyo"])
+def test_pickup_instants_are_read_in_a_stated_zone(spark, scratch, session_zone):
+    spark.sql("SELECT 1 AS PULocationID, timestamp'2024-01-01 03:30:00+00:00' AS tpep_pickup_datetime, "
+              "5D AS fare_amount, 1D AS trip_distance").write.parquet(f"{scratch}/zoned")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        got = read_trips(spark, f"{scratch}/zoned", time_zone="America/New_York").first().tpep_pickup_datetime
+        assert str(got) == "2023-12-31 22:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_zone_names_lose_any_white_space(spark):
+    from zonecast.functions.text import nfc_trimmed, trimmed_lower
+    names = spark.createDataFrame([("\t\u00a0East  Side \n",), (None,)], "name string")
+    assert [tuple(r) for r in names.select(trimmed_lower("name"), nfc_trimmed("name")).collect()] == [
+        ("east  side", "East  Side"), (None, None)]

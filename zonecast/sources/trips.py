@@ -42,15 +42,20 @@ def check_trip_schema(df: DataFrame) -> None:
         raise SchemaError("trip feed is not usable: " + "; ".join(problems))
 
 
-def read_trips(spark: SparkSession, path: str, check: bool = True) -> DataFrame:
+def read_trips(spark: SparkSession, path: str, check: bool = True, time_zone: str = "UTC") -> DataFrame:
     """Read raw trips from Parquet; by default fail fast on an unusable schema.
 
     The read is lazy: Catalyst later prunes it to the columns a query uses and
-    pushes the cleaning bounds into the Parquet scan.
+    pushes the cleaning bounds into the Parquet scan.  Pickup times are wall
+    clock; a feed that stores them as instants has them read in ``time_zone``,
+    whatever the session's time zone is.
     """
     df = spark.read.parquet(path)
     if check:
         check_trip_schema(df)
+    if dict(df.dtypes).get(PICKUP) == "timestamp":
+        df = df.withColumn(PICKUP, F.convert_timezone(
+            F.current_timezone(), F.lit(time_zone), F.col(PICKUP).cast("timestamp_ntz")))
     return df
 
 
