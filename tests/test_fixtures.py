@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from zonecast.functions.time import floor_to_hour
 from zonecast.operators.cleaning import cleaning_audit, cleaning_rule_breakdown, clean_trips
 from zonecast.operators.demand import hourly_demand
-from zonecast.operators.features import add_calendar_features, add_series_window_features, build_features, zone_stats
-from zonecast.operators.reports import target_summary
-from zonecast.operators.splitting import check_ratios, split_cutoffs, temporal_split
+from zonecast.operators.features import (
+    add_calendar_features, add_series_window_features, all_feature_columns, build_features, zone_stats,
+)
+from zonecast.operators.reports import feature_audit, target_summary
+from zonecast.operators.splitting import check_ratios, label_splits, split_cutoffs, split_summary, temporal_split
 
 from tests.trips import HOURLY_SCHEMA, hourly_series, trips_df, ts
 
@@ -155,3 +157,26 @@ def test_calendar_fields_ignore_session_time_zone(spark, zone):
             assert (row.hour, row.day_of_week, row.is_weekend, row.day_of_month) == (h, dow, wk, dom)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_feature_audit_on_known_rows(spark):
+    hourly = hourly_series(spark, 1, range(30)).union(hourly_series(spark, 2, range(10)))
+    # 24 warm-up rows of zone 1 and all of zone 2 are dropped.
+    assert tuple(feature_audit(all_feature_columns(hourly)).first())[:3] == (40, 6, 34)
+
+
+def test_cleaning_audit_on_known_rows(spark):
+    good = ts("2024-01-05 10:00:00")
+    trips = trips_df(spark, [(1, good, 5.0, 1.0), (1, good, 5.0, 1.0), (264, good, 5.0, 1.0), (1, good, -1.0, 1.0),
+                             (1, good, 5.0, 101.0), (None, None, None, None)])
+    row = cleaning_audit(trips).first().asDict()
+    assert sorted(v for v in row.values() if isinstance(v, int)) == [2, 4, 6], row
+
+
+def test_split_bounds_on_known_hours(spark):
+    features = build_features(hourly_series(spark, 1, range(44)))  # 20 hours from 2024-01-02 00:00
+    cutoffs = split_cutoffs(features, 0.5, 0.25)
+    # The cutoffs themselves are the inner bounds.
+    rows = {r.split: [v.day * 100 + v.hour for v in r if hasattr(v, "hour")] for r in split_summary(
+        label_splits(features, cutoffs), cutoffs).collect()}
+    assert {k: v[:2] for k, v in rows.items()} == {"train": [200, 210], "val": [210, 215], "test": [215, 219]}

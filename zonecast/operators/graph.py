@@ -78,4 +78,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             previous = ranks
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still changed by {delta} after {max_iter} iterations")
     return ranks.select(F.col("zone").cast("int").alias("zone"), "rank")

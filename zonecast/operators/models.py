@@ -154,12 +154,15 @@ def fit_gbt(labelled: DataFrame,
     small counts; squared loss is kept as a candidate for busier tables.
 
     Returns (model, chosen params).  Validation rows are used only to choose
-    among the candidates; no val or test row is used for fitting.
+    among the candidates; no val or test row is used for fitting.  Without a
+    training row there is no model: the result is (None, {}).
     """
     from pyspark.ml.regression import GBTRegressor
 
     train = _assembled(labelled.filter(F.col("split") == "train")).select("features", "label").cache()
     val = _assembled(labelled.filter(F.col("split") == "val")).select("features", "label").cache()
+    if not train.take(1):
+        return None, {}
     best = None
     for loss, depth, iters in grid:
         model = GBTRegressor(lossType=loss, maxDepth=depth, maxIter=iters, stepSize=0.1,
@@ -172,9 +175,15 @@ def fit_gbt(labelled: DataFrame,
     return best[1], best[2]
 
 
+def _predicted(features: DataFrame, model) -> DataFrame:
+    """Feature rows with a ``prediction``, NULL if there is no model."""
+    rows = _assembled(features)
+    return rows.withColumn("prediction", F.lit(None).cast("double")) if model is None else model.transform(rows)
+
+
 def gbt_split_errors(labelled: DataFrame, model) -> DataFrame:
     """Per split: rows, the model's MAE and the MAE of predicting by lag_1h."""
-    scored = model.transform(_assembled(labelled))
+    scored = _predicted(labelled, model)
     return (scored.groupBy("split")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae"),
@@ -183,7 +192,7 @@ def gbt_split_errors(labelled: DataFrame, model) -> DataFrame:
 
 def score_features(features: DataFrame, model) -> DataFrame:
     """Forecast pickup_count for feature rows with a trained model."""
-    scored = model.transform(_assembled(features))
+    scored = _predicted(features, model)
     return scored.select(ZONE, HOUR, COUNT, F.col("prediction").alias("forecast"),
                          (F.col("prediction") - F.col("label")).alias("error"))
 

@@ -6,7 +6,7 @@ clock read at the configured UTC offset (UTC-5 for January in New York).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.config import (
@@ -57,19 +57,33 @@ def landing_delay_minutes(cfg: DemandConfig = DEFAULT_CONFIG):
 def data_freshness_report(cleaned: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per pickup date: rows, exact median / p99 / max landing delay and late share.
 
-    The exact percentile keeps one counter per distinct delay; delays are
-    bounded in range and resolution, so this stays bounded per date.
+    Rows are counted per delay first; the quantiles, interpolated between
+    neighbouring ranks, are then read off the running counts of a date.
     """
     late_min = cfg.allowed_lateness_hours * 60.0
-    d = cleaned.select(wall_date(PICKUP).alias("pickup_date"),
-                       landing_delay_minutes(cfg).alias("delay_min"))
-    return (d.groupBy("pickup_date")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.percentile("delay_min", [0.5, 0.99]).alias("q"),
-                 F.max("delay_min").alias("max_delay_min"),
-                 F.avg(F.when(F.col("delay_min") > late_min, 1.0).otherwise(0.0)).alias("late_share"))
-            .select("pickup_date", "n_rows", F.col("q")[0].alias("median_delay_min"),
-                    F.col("q")[1].alias("p99_delay_min"), "max_delay_min", "late_share"))
+    delay, n = F.col("delay_min"), F.col("n")
+    counts = cleaned.select(wall_date(PICKUP).alias("pickup_date"), landing_delay_minutes(cfg).alias("delay_min")).groupBy(
+        "pickup_date", "delay_min").agg(F.count(F.lit(1)).alias("n"))
+    date = Window.partitionBy("pickup_date")
+    known = F.when(delay.isNotNull(), n)
+    ranked = counts.withColumn("upto", F.sum(known).over(date.orderBy(delay.asc_nulls_last()))).withColumn(
+        "last", F.sum(known).over(date) - 1)
+
+    def rank(q: float):
+        return F.floor(F.col("last") * F.lit(q))
+
+    def at(position) -> Column:
+        return F.min(F.when(F.col("upto") > position, delay))
+
+    def quantile(q: float, name: str) -> Column:
+        share = F.max(F.col("last") * F.lit(q) - rank(q))
+        low = at(rank(q))
+        return (low + share * (F.coalesce(at(rank(q) + 1), low) - low)).alias(name)
+
+    return ranked.groupBy("pickup_date").agg(
+        F.sum("n").alias("n_rows"), quantile(0.5, "median_delay_min"), quantile(0.99, "p99_delay_min"),
+        F.max("delay_min").alias("max_delay_min"),
+        (F.sum(F.when(delay > late_min, n).otherwise(0)) / F.sum("n")).alias("late_share"))
 
 
 def is_late(cfg: DemandConfig = DEFAULT_CONFIG):
