@@ -48,6 +48,12 @@ def test_main_text_of_a_page_without_article():
     assert extraction.main_text("<article>" + "<p>One two.</p>" * 3000 + "</article>") == " ".join(["One two."] * 3000)
 
 
+def test_names_of_containers_do_not_hide_the_article():
+    page = ('<body class="has-sidebar"><main id="content" class="with-sidebar"><article class="post comments-open"><p>Text one.</p>'
+            '</article><article class="comment"><p>A reader writes.</p></article></main>')
+    assert extraction.main_text(page) == "Text one."
+
+
 def test_odd_pages_through_spark(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<nav>x</nav>",), ("<article>Yes &eacute;</article>",)], "html string")
     assert [r[0] for r in pages.select(extraction.extract_text(F.col("html"))).collect()] == ["", "", "", "Yes é"]

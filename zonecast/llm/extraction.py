@@ -28,10 +28,13 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
            "time", "tt", "u", "var", "wbr", "img"}
 _BOILERPLATE = {"head", "nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
 _CONTENT = {"article", "main"}
-_BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|masthead|"
+_UNWANTED = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|masthead|"
     r"menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"subscribe|toolbar|widget)")
+_BOILERPLATE_NAMES = re.compile(rf"(?:^|[\s_-]){_UNWANTED}(?:$|[\s_-])", re.I)
+# Containers of the article have names like "has-sidebar" too, so theirs must match as a whole.
+_BOILERPLATE_CONTAINER = re.compile(rf"(?:^|\s){_UNWANTED}(?:$|\s)", re.I)
 _CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # What the place of a block counts for, against neighbours that pull by at most a few units.
@@ -60,7 +63,8 @@ def _place(name: str, attributes: str, above: float) -> float:
     if above <= -_CERTAIN or name in _BOILERPLATE:
         return -_CERTAIN
     named = " ".join(x for m in _NAMED.findall(attributes) for x in m if x) if attributes else ""
-    if named and _BOILERPLATE_NAMES.search(named):
+    unwanted = _BOILERPLATE_CONTAINER if name in _CONTENT else _BOILERPLATE_NAMES
+    if named and name not in {"html", "body"} and unwanted.search(named):
         return -_CERTAIN
     if name in _CONTENT:
         return _CERTAIN
