@@ -9,6 +9,7 @@ from zonecast.functions.time import (
     wall_clock,
     floor_to_hour,
     wall_micros,
+    wall_from_micros,
     wall_to_instant,
     instant_floor_hour,
     wall_date,
@@ -18,7 +19,7 @@ from zonecast.functions.time import (
 from zonecast.functions.text import trimmed_lower, nfc_trimmed
 
 __all__ = [
-    "wall_clock", "floor_to_hour", "wall_micros", "wall_to_instant",
+    "wall_clock", "floor_to_hour", "wall_micros", "wall_from_micros", "wall_to_instant",
     "instant_floor_hour", "wall_date", "day_of_week", "hour_end_instant",
     "trimmed_lower", "nfc_trimmed",
 ]

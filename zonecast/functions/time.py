@@ -40,6 +40,11 @@ def wall_micros(c: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", wall_clock("1970-01-01 00:00:00"), _col(c))
 
 
+def wall_from_micros(micros: Column | str) -> Column:
+    """The TIMESTAMP_NTZ that lies so many microseconds after 1970-01-01 00:00:00."""
+    return F.timestamp_add("MICROSECOND", _col(micros), wall_clock("1970-01-01 00:00:00"))
+
+
 def wall_to_instant(c: Column | str, utc_offset_hours: int) -> Column:
     """Read a wall-clock TIMESTAMP_NTZ as local time at a fixed UTC offset.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from zonecast.config import (
     COUNT, DEFAULT_CONFIG, FEATURE_COLUMNS, HOUR, ZONE, DemandConfig,
 )
-from zonecast.functions.time import day_of_week
+from zonecast.functions.time import day_of_week, wall_clock
 
 
 def _series_window():
@@ -112,3 +112,20 @@ def build_features(hourly: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> Dat
     zone, so a zone with that many rows or fewer disappears.
     """
     return all_feature_columns(hourly, cfg).na.drop(how="any")
+
+
+def continue_features(hourly: DataFrame, history: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The 17-column feature table of ``hourly``, with ``history`` as each zone's earlier rows.
+
+    ``history`` has the columns of hourly demand and ends before the study window;
+    later rows of it are ignored.  Lags, trailing means and zone means reach into
+    it, and a row needs ``max(lags)`` earlier rows of either kind.
+    """
+    number = lambda c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c)
+    earlier = history.filter(F.col(HOUR) < wall_clock(cfg.period_start)).select(
+        ZONE, HOUR, COUNT, number("avg_fare"), number("avg_distance"), F.lit(False).alias("__new"))
+    series = hourly.select(ZONE, HOUR, COUNT, "avg_fare", "avg_distance", F.lit(True).alias("__new")).unionByName(earlier)
+    before = F.count(F.lit(1)).over(_series_window().rowsBetween(Window.unboundedPreceding, -1))
+    columns = {**calendar_columns(), **series_window_columns(cfg), **zone_stat_columns(), "__before": before}
+    return series.withColumns(columns).filter(
+        F.col("__new") & (F.col("__before") >= max(cfg.lags))).select(*FEATURE_COLUMNS)

@@ -9,14 +9,24 @@ Spark ML's distributed GBT.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonecast.config import COUNT, HOUR, PREDICTOR_COLUMNS, ZONE
+from zonecast.config import (
+    CALENDAR_COLUMNS, COUNT, DEFAULT_CONFIG, HOUR, INGESTED, LAG_COLUMNS, PICKUP, PREDICTOR_COLUMNS,
+    ROLLING_COLUMNS, ZONE, DemandConfig,
+)
+from zonecast.functions.time import floor_to_hour, wall_clock, wall_date, wall_to_instant
 
 BASELINE_PREDICTORS = ("lag_1h", "lag_24h", "rolling_24h_mean")
+# Zone means are left out: they know the hours to predict.
+WALK_FORWARD_PREDICTORS = LAG_COLUMNS + ROLLING_COLUMNS + CALENDAR_COLUMNS
 
 
 def leak_free_zone_stats(labelled: DataFrame) -> DataFrame:
@@ -94,8 +104,8 @@ def rolling_origin_folds(labelled: DataFrame, k: int = 5) -> DataFrame:
                     "start_hour", "end_hour"))
 
 
-def gram_sums(train: DataFrame, predictors=PREDICTOR_COLUMNS, target: str = COUNT) -> DataFrame:
-    """One row of sufficient statistics: n, sums of z_i z_j and z_i y, z = (x, 1)."""
+def gram_columns(predictors=PREDICTOR_COLUMNS, target: str = COUNT) -> list[Column]:
+    """Aggregates that a least-squares fit needs: n, sums of z_i z_j and z_i y, z = (x, 1)."""
     z = [F.col(p).cast("double") for p in predictors] + [F.lit(1.0)]
     y = F.col(target).cast("double")
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -104,7 +114,21 @@ def gram_sums(train: DataFrame, predictors=PREDICTOR_COLUMNS, target: str = COUN
         for j in range(i, m):
             aggs.append(F.sum(z[i] * z[j]).alias(f"zz_{i}_{j}"))
         aggs.append(F.sum(z[i] * y).alias(f"zy_{i}"))
-    return train.agg(*aggs)
+    return aggs
+
+
+def solve_ridge(sums: Mapping[str, float], n_predictors: int, l2: float) -> np.ndarray:
+    """Weights, the unpenalised intercept last, from the sums of ``gram_columns``."""
+    m = n_predictors + 1
+    a = np.zeros((m, m))
+    b = np.zeros(m)
+    for i in range(m):
+        for j in range(i, m):
+            a[i, j] = a[j, i] = sums[f"zz_{i}_{j}"]
+        b[i] = sums[f"zy_{i}"]
+    penalty = np.full(m, l2)
+    penalty[-1] = 0.0
+    return np.linalg.solve(a + np.diag(penalty), b)
 
 
 def ridge_coefficients(train: DataFrame, l2: float = 1.0,
@@ -117,23 +141,97 @@ def ridge_coefficients(train: DataFrame, l2: float = 1.0,
     spark = train.sparkSession
     schema = T.StructType([T.StructField("term", T.StringType()),
                            T.StructField("coefficient", T.DoubleType())])
-    row = gram_sums(train, predictors, target).first()
+    row = train.agg(*gram_columns(predictors, target)).first()
     if row is None or row["n"] == 0:
         return spark.createDataFrame([], schema)
-    m = len(predictors) + 1
-    a = np.zeros((m, m))
-    b = np.zeros(m)
-    for i in range(m):
-        for j in range(i, m):
-            a[i, j] = a[j, i] = row[f"zz_{i}_{j}"]
-        b[i] = row[f"zy_{i}"]
-    penalty = np.full(m, l2)
-    penalty[-1] = 0.0
-    w = np.linalg.solve(a + np.diag(penalty), b)
+    w = solve_ridge(row.asDict(), len(predictors), l2)
     terms = list(predictors) + ["intercept"]
     return spark.createDataFrame([(t, float(v)) for t, v in zip(terms, w)], schema)
 
 
+def walk_forward_predictions(labelled: DataFrame, k: int = 5, l2: float = 1.0,
+                             predictors=WALK_FORWARD_PREDICTORS) -> DataFrame:
+    """Check rows with ``fold``, ``n_fit`` and the ``prediction`` of a model fitted on earlier hours.
+
+    ``labelled`` comes from ``fold_labels`` with the same ``k``.  A fold's fit rows
+    are those of all earlier blocks of hours, so one aggregate per block serves
+    every refit: k rows of sums reach the driver.
+    """
+    block = F.floor(F.col("hour_pos") / F.col("fold_width"))
+    blocks = (labelled.filter((F.col("fold_width") > 0) & (F.col("hour_pos") < k * F.col("fold_width")))
+              .groupBy(block.alias("block")).agg(*gram_columns(predictors)).orderBy("block").collect())
+    n_fit, prediction, sums = F.lit(None).cast("long"), F.lit(None).cast("double"), Counter()
+    for row in blocks:
+        sums.update({name: v for name, v in row.asDict().items() if name != "block"})
+        weights = solve_ridge(sums, len(predictors), l2)
+        value = F.lit(float(weights[-1]))
+        for p, w in zip(predictors, weights):
+            value = value + F.lit(float(w)) * F.col(p)
+        own = F.col("check_fold") == row["block"] + 1
+        n_fit, prediction = F.when(own, sums["n"]).otherwise(n_fit), F.when(own, value).otherwise(prediction)
+    return labelled.filter(F.col("check_fold").isNotNull()).select(
+        F.col("check_fold").alias("fold"), n_fit.cast("long").alias("n_fit"), ZONE, HOUR, COUNT, "lag_1h",
+        prediction.alias("prediction"))
+
+
+def walk_forward_errors(predicted: DataFrame) -> DataFrame:
+    """Per fold: fit and check rows, the model's MAE and RMSE, and the MAE of predicting by lag_1h."""
+    error = F.col(COUNT) - F.col("prediction")
+    return predicted.groupBy("fold", "n_fit").agg(
+        F.count(F.lit(1)).alias("n_check"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(F.col(COUNT) - F.col("lag_1h"))).alias("mae_lag_1h"))
+
+
+def day_counts(cleaned: DataFrame, day: dt.date, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Trips per zone and hour up to the end of ``day``, and how many were known when it began.
+
+    Known are the trips picked up before the day that had also landed by then.
+    """
+    midnight = wall_clock(f"{day} 00:00:00")
+    known = (F.col(PICKUP) < midnight) & (F.col(INGESTED) <= wall_to_instant(midnight, cfg.utc_offset_hours))
+    return (cleaned.filter(F.col(PICKUP) < wall_clock(f"{day + dt.timedelta(days=1)} 00:00:00"))
+            .groupBy(ZONE, floor_to_hour(PICKUP).alias(HOUR))
+            .agg(F.count(F.lit(1)).alias(COUNT), F.count_if(known).alias("n_known")))
+
+
+def fit_day_profile(counts: DataFrame, day: dt.date, cfg: DemandConfig = DEFAULT_CONFIG,
+                    prior_days: float = 10.0) -> DataFrame:
+    """Expected trips of each zone with a known trip in each hour of ``day``.
+
+    Looks at earlier days of the same kind, working days or weekends, or at all
+    days if there was none.  A zone's own mean for the hour is blended with its
+    daily level spread like the whole city's day; the latter weighs as much as
+    ``prior_days`` days, so that sparse zones lean on it.  ``counts`` comes from
+    ``day_counts``; only its ``n_known`` is used.
+    """
+    start = dt.date.fromisoformat(cfg.period_start[:10])
+    past = [start + dt.timedelta(days=n) for n in range((day - start).days)]
+    alike = [d for d in past if (d.weekday() >= 5) == (day.weekday() >= 5)] or past
+    n_days = max(1, len(alike))
+    known = counts.filter(F.col("n_known") > 0).select(
+        ZONE, F.hour(HOUR).alias("hour"), F.when(wall_date(HOUR).isin(alike), F.col("n_known")).otherwise(0).alias("n"))
+    own = known.groupBy(ZONE, "hour").agg(F.sum("n").alias("own"))
+    city = known.groupBy("hour").agg(F.sum("n").alias("city"))
+    total = known.agg(F.sum("n")).scalar()
+    zones = known.groupBy(ZONE).agg(F.sum("n").alias("zone")).withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    number = lambda c: F.coalesce(F.col(c), F.lit(0))
+    spread = F.coalesce(F.col("zone") * number("city") / F.nullif(total, F.lit(0)), F.lit(0.0))
+    return zones.join(own, [ZONE, "hour"], "left").join(city, "hour", "left").select(
+        ZONE, "hour", ((number("own") + prior_days * spread / n_days) / (n_days + prior_days)).alias("expected"))
+
+
+def day_ahead_forecast(model: DataFrame, counts: DataFrame, day: dt.date) -> DataFrame:
+    """The model's forecast for each hour of ``day`` beside that day's trips and those a week earlier."""
+    midnight = wall_clock(f"{day} 00:00:00")
+    on = lambda d: F.coalesce(F.sum(F.when(wall_date(HOUR) == F.lit(d), F.col(COUNT))), F.lit(0))
+    week_ago = day - dt.timedelta(days=7)
+    seen = counts.filter(wall_date(HOUR).isin(day, week_ago)).groupBy(ZONE, F.hour(HOUR).alias("hour")).agg(
+        on(day).alias("actual_count"), on(week_ago).alias("last_week_count"))
+    return model.join(seen, [ZONE, "hour"], "left").select(
+        ZONE, F.timestamp_add("HOUR", F.col("hour"), midnight).alias(HOUR), F.col("expected").alias("forecast"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("actual_count", "last_week_count")])
+
+
 def _assembled(df: DataFrame, predictors=PREDICTOR_COLUMNS):
     from pyspark.ml.feature import VectorAssembler
     return VectorAssembler(inputCols=list(predictors), outputCol="features",

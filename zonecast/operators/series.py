@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.config import COUNT, DEFAULT_CONFIG, HOUR, ZONE, DemandConfig
-from zonecast.functions.time import day_of_week, wall_clock, wall_micros
+from zonecast.config import COUNT, DEFAULT_CONFIG, HOUR, INGESTED, PICKUP, ZONE, DemandConfig
+from zonecast.functions.time import day_of_week, floor_to_hour, wall_clock, wall_micros
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -67,6 +67,42 @@ def clock_hour_lag_features(grid: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG)
     return out.select(ZONE, HOUR, COUNT, *cols.keys())
 
 
+def point_in_time_features(cleaned: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Clock-hour lags and trailing means from the trips that had landed when each hour began.
+
+    One row per observed zone-hour, whose ``pickup_count`` counts all its trips.  A
+    trip picked up k hours earlier counts for the other columns only if it landed
+    by the start of the row's hour; a trip without a landing time never does.
+    Hours before the study window are unknown, so their lags are NULL and they
+    don't count for the means.
+
+    Trips are first counted by zone, hour and the number of hours until they were
+    known.  Each count is then handed to the later hours that saw it, so no join
+    and no second scan are needed.
+    """
+    reach = max(*cfg.lags, *cfg.rolling_windows)
+    landed = F.unix_micros(INGESTED) + F.lit(cfg.utc_offset_hours * _MICROS_PER_HOUR)
+    known_after = F.greatest(F.lit(1), F.ceil((landed - wall_micros(HOUR)) / F.lit(_MICROS_PER_HOUR)))
+    counts = (cleaned.withColumn(HOUR, floor_to_hour(PICKUP))
+              .groupBy(ZONE, HOUR, F.when(landed.isNull(), reach + 1).otherwise(
+                  F.least(known_after, F.lit(reach + 1))).cast("int").alias("__after"))
+              .agg(F.count(F.lit(1)).alias("__n")))
+    seen_at = F.concat(F.array(F.lit(0)), F.when(
+        F.col("__after") <= reach, F.sequence("__after", F.lit(reach))).otherwise(F.array().cast("array<int>")))
+    seen = counts.withColumn("__k", F.explode(seen_at)).withColumn(HOUR, F.timestamp_add("HOUR", F.col("__k"), F.col(HOUR)))
+    total = lambda when: F.coalesce(F.sum(F.when(when, F.col("__n"))), F.lit(0))
+    k, age = F.col("__k"), F.timestamp_diff("HOUR", wall_clock(cfg.period_start), F.col(HOUR))
+    sums = {f"lag_{n}h": total(k == n) for n in cfg.lags} | {
+        f"rolling_{n}h_mean": total((k >= 1) & (k <= n)) for n in cfg.rolling_windows}
+    rows = seen.groupBy(ZONE, HOUR).agg(
+        total(k == 0).alias(COUNT), *[c.alias(name) for name, c in sums.items()]).filter(F.col(COUNT) > 0)
+    return rows.select(
+        ZONE, HOUR, COUNT,
+        *[F.when(age >= n, F.col(f"lag_{n}h").cast("double")).alias(f"lag_{n}h") for n in cfg.lags],
+        *[F.when(age > 0, F.col(f"rolling_{n}h_mean") / F.least(age, F.lit(n))).alias(f"rolling_{n}h_mean")
+          for n in cfg.rolling_windows])
+
+
 def expanding_zone_means(hourly: DataFrame) -> DataFrame:
     """For each hourly row, the zone's row count and mean demand over earlier rows."""
     w = _w().rowsBetween(Window.unboundedPreceding, -1)

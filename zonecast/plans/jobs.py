@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonecast.config import DEFAULT_CONFIG, FEATURE_COLUMNS, HOUR, SPLITS, DemandConfig
+from zonecast.functions.time import wall_clock
 from zonecast.operators.cleaning import clean_trips, with_reasons
 from zonecast.operators.demand import hourly_demand
-from zonecast.operators.features import build_features
+from zonecast.operators.features import build_features, continue_features
+from zonecast.operators.models import day_ahead_forecast, day_counts, fit_day_profile
 from zonecast.operators.splitting import (
     check_ratios, label_splits, split_cutoffs, split_summary,
 )
@@ -49,6 +51,28 @@ def feature_job(spark: SparkSession, hourly_path: str, out_path: str,
     return features, {"n_before": n_before, "n_dropped": n_before - n_after, "n_after": n_after}
 
 
+def continue_features_job(spark: SparkSession, trips_path: str, store_path: str, out_path: str,
+                          cfg: DemandConfig = DEFAULT_CONFIG) -> None:
+    """Build the month's feature table with the stored demand before it as history, replacing the last one.
+
+    Zones that the store knows lose no rows to warm-up.
+    """
+    hourly = hourly_demand(clean_trips(read_trips(spark, trips_path, check=True), cfg))
+    history = read_table(spark, store_path).filter(F.col(HOUR) < wall_clock(cfg.period_start))
+    commit_table(continue_features(hourly, compact_demand_store(history), cfg), out_path)
+
+
+def day_ahead_job(spark: SparkSession, trips_path: str, root: str, day: _dt.date,
+                  cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Fit expected demand at the midnight before ``day``, store the model and its forecasts, return these."""
+    trips = clean_trips(read_trips(spark, trips_path, check=True), cfg)
+    commit_table(day_counts(trips, day, cfg), f"{root}/counts")
+    counts = read_table(spark, f"{root}/counts")
+    commit_table(fit_day_profile(counts, day, cfg), f"{root}/model")
+    commit_table(day_ahead_forecast(read_table(spark, f"{root}/model"), counts, day), f"{root}/forecasts")
+    return read_table(spark, f"{root}/forecasts")
+
+
 def split_job(spark: SparkSession, features_path: str, out_root: str,
               train_ratio: float | None = None, val_ratio: float | None = None,
               cfg: DemandConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:

@@ -32,6 +32,7 @@ from zonecast.sources.zones import read_demand_store, read_zones
 # Instant used as ``updated_at`` when merging fresh demand into the store; a
 # fixed value keeps the merge reproducible (rerunning it changes nothing).
 DEFAULT_RUN_AT = _dt.datetime(2024, 2, 21, 0, 0, tzinfo=_dt.timezone.utc)
+FORECAST_DAY = _dt.date(2024, 1, 31)
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,6 +354,20 @@ def clock_hour_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.clock_hour_lag_features(series.dense_hourly_grid(_hourly_rows(spark, data_dir)))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clock-hour lags and trailing means as they were known when each hour began; stored."""
+    path = f"{work_root(spark, 'point-in-time')}/features"
+    commit_table(series.point_in_time_features(_cleaned(spark, data_dir)), path)
+    return read_table(spark, path)
+
+
+def continue_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month's feature table with stored demand of earlier months as history; stored."""
+    path = f"{work_root(spark, 'continued-features')}/features"
+    jobs.continue_features_job(spark, f"{data_dir}/trip_records.parquet", f"{data_dir}/demand_store.parquet", path)
+    return read_table(spark, path)
+
+
 def expanding_zone_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's mean demand over its earlier rows."""
     return series.expanding_zone_means(_hourly_rows(spark, data_dir))
@@ -411,6 +426,20 @@ def rolling_origin_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.rolling_origin_folds(read_table(spark, path))
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit a linear demand model fold by fold; store its predictions and return each fold's errors."""
+    root = work_root(spark, "walk-forward")
+    commit_table(models.fold_labels(_feature_rows(spark, data_dir)), f"{root}/fold_labels")
+    commit_table(models.walk_forward_predictions(read_table(spark, f"{root}/fold_labels")), f"{root}/predictions")
+    return models.walk_forward_errors(read_table(spark, f"{root}/predictions"))
+
+
+def day_ahead_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for every hour of a day from the trips known at its midnight; model and forecasts stored."""
+    path = work_root(spark, "day-ahead")
+    return jobs.day_ahead_job(spark, f"{data_dir}/trip_records.parquet", path, FORECAST_DAY)
+
+
 def demand_ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge coefficients fitted on the training split."""
     labelled = splitting.temporal_split(_feature_rows(spark, data_dir))
@@ -419,14 +448,15 @@ def demand_ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_demand_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge forecasts of the test rows with per-zone 90% bands calibrated on val."""
-    return models.forecast_intervals(splitting.temporal_split(_feature_rows(spark, data_dir)))
+    return models.forecast_intervals(_stored_splits(spark, data_dir, "intervals"))
 
 
 def demand_gbt_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree demand model: train, tune on val, MAE per split; model saved."""
     labelled = _stored_splits(spark, data_dir, "gbt")
     model, _params = models.fit_gbt(labelled)
-    model.write().overwrite().save(f"{work_root(spark, 'gbt-model')}/model")
+    if model is not None:
+        model.write().save(f"{work_root(spark, 'gbt-model')}/model")
     return models.gbt_split_errors(labelled, model)
 
 
@@ -437,16 +467,17 @@ def demand_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = _stored_splits(spark, data_dir, "scoring")
     model, _params = models.fit_gbt(labelled)
     root = work_root(spark, "scoring")
-    model.write().save(f"{root}/model")
-    loaded = GBTRegressionModel.load(f"{root}/model")
+    if model is not None:
+        model.write().save(f"{root}/model")
+        model = GBTRegressionModel.load(f"{root}/model")
     test = labelled.filter(F.col("split") == "test")
-    commit_table(models.score_features(test, loaded), f"{root}/forecasts")
+    commit_table(models.score_features(test, model), f"{root}/forecasts")
     return read_table(spark, f"{root}/forecasts")
 
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of zones with similar weekly demand shape."""
-    return models.zone_profile_clusters(_hourly_rows(spark, data_dir))
+    return models.zone_profile_clusters(preprocess_hourly_demand(spark, data_dir))
 
 
 def od_zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
