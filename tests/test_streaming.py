@@ -42,3 +42,40 @@ def test_hours_count_rows_that_land_at_one_instant(spark, trip, scratch):
     jobs.streaming_hourly_demand(spark, feed, f"{scratch}/hours", f"{scratch}/late", f"{scratch}/progress")
     assert [r.pickup_count for r in spark.read.parquet(f"{scratch}/hours").collect()] == [9]
     assert spark.read.parquet(f"{scratch}/late").count() == 2
+
+
+def test_updates_leave_other_rows_alone(spark, scratch):
+    write = jobs.updates_writer(f"{scratch}/table")
+    rows = lambda *r: spark.createDataFrame(r, "zone int, n long")
+    write(rows((1, 5), (2, 6)), 0)
+    write(rows((2, 9)), 1)
+    write(rows((2, 9)), 1)  # replayed after a stop
+    assert sorted(map(tuple, jobs.read_latest(spark, f"{scratch}/table", ["zone"]).collect())) == [(1, 5), (2, 9)]
+    assert spark.read.parquet(f"{scratch}/table").filter("zone = 1").count() == 1
+
+
+def test_features_follow_closing_hours_however_the_feed_is_cut(spark, trip, scratch):
+    start = dt.datetime(2024, 1, 12)
+    hours = [h for h in range(30) if h != 4]  # a gap stays a gap
+    landed = lambda h: (start + dt.timedelta(hours=h + 5, minutes=50)).replace(tzinfo=dt.timezone.utc)
+    rows = trip.withColumn("__h", F.explode(F.array(*map(F.lit, hours)))).withColumn(
+        "__n", F.explode(F.sequence(F.lit(1), F.col("__h") % 3 + 1))).select(
+        *[c for c in trip.columns if c != "tpep_pickup_datetime"], "__h",
+        F.timestamp_add("HOUR", F.col("__h"), F.lit(str(start)).cast("timestamp_ntz")).alias("tpep_pickup_datetime"),
+        F.timestamp_add("HOUR", F.col("__h"), F.lit(landed(0))).alias("ingested_at")).select(*trip.columns, "ingested_at", "__h").cache()
+    found = []
+    for name, cuts in (("one", [0, 30]), ("more", [0, 11, 26, 30])):
+        feed, out = f"{scratch}/{name}", f"{scratch}/{name}-out"
+        for k, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+            rows.filter(F.col("__h").between(lo, hi - 1)).drop("__h").coalesce(1).write.parquet(f"{feed}/delivery={k}")
+            if k == 1:  # stops here and goes on later
+                jobs.streaming_features(spark, feed, out, f"{scratch}/{name}-progress")
+        for k, h in enumerate((40, 70, 71), start=len(cuts)):  # later landings close the hours
+            trip.withColumn("ingested_at", F.lit(landed(h))).coalesce(1).write.parquet(f"{feed}/delivery={k}")
+        jobs.streaming_features(spark, feed, out, f"{scratch}/{name}-progress")
+        found.append([(r.hour, r.pickup_count, r.lag_1h, r.lag_24h, r.rolling_3h_mean, round(r.zone_avg_demand, 9))
+                      for r in jobs.read_streamed_features(spark, out).orderBy("pickup_hour").collect()])
+    n = [h % 3 + 1 for h in hours]
+    assert found[0] == found[1] == [
+        (hours[k] % 24, n[k], n[k - 1], n[k - 24], sum(n[k - 3:k]) / 3, round(sum(n[:k + 1]) / (k + 1), 9))
+        for k in range(24, len(n))]

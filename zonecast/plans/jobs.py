@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,14 @@ from zonecast.operators.splitting import (
 )
 from zonecast.operators.store import compact_demand_store, upsert_hourly_demand
 from zonecast.sources.tables import commit_table, input_version, read_marker, read_table, write_marker
-from zonecast.sources.trips import read_trips
+from zonecast.sources.trips import read_mixed_trips, read_trips
+
+
+def harmonize_job(spark: SparkSession, paths: Iterable[str], out_path: str,
+                  cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Store trip files of differing layouts as one trip table, which all other jobs can read."""
+    commit_table(read_mixed_trips(spark, paths, cfg.utc_offset_hours), out_path)
+    return read_table(spark, out_path)
 
 
 def preprocess_job(spark: SparkSession, trips_path: str, out_path: str,

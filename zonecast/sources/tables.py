@@ -75,6 +75,23 @@ def versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(n for n in names if n.startswith("v-"))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True if a Spark write of the folder ``path`` was completed."""
+    _jvm, _conf, p, fs = _jvm_fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(p)
+
+
+def parquet_files(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet files at or below ``path``, without hidden ones, in order of their names."""
+    _jvm, _conf, p, fs = _jvm_fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next().getPath()
+        if f.getName().endswith(".parquet") and not f.getName().startswith(("_", ".")):
+            found.append(f.toString())
+    return sorted(found)
+
+
 def commit_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current.
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonecast.config import DISTANCE, FARE, PICKUP, ZONE
+from zonecast.functions.time import wall_from_micros, wall_to_instant
+from zonecast.sources.tables import parquet_files
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -22,6 +27,15 @@ REQUIRED_TRIP_COLUMNS = (
     (DISTANCE, "numeric", _NUMERIC),
 )
 
+# Names and types of the trip table's columns, in order.
+TRIP_COLUMNS = {
+    "VendorID": "int", "tpep_pickup_datetime": "timestamp_ntz", "tpep_dropoff_datetime": "timestamp_ntz",
+    "passenger_count": "double", "trip_distance": "double", "RatecodeID": "double", "store_and_fwd_flag": "string",
+    "PULocationID": "int", "DOLocationID": "int", "payment_type": "bigint", "fare_amount": "double", "extra": "double",
+    "mta_tax": "double", "tip_amount": "double", "tolls_amount": "double", "improvement_surcharge": "double",
+    "total_amount": "double", "congestion_surcharge": "double", "Airport_fee": "double", "ingested_at": "timestamp",
+}
+
 
 class SchemaError(ValueError):
     """The trip feed lacks a required column or carries it with an unusable type."""
@@ -54,11 +68,62 @@ def read_trips(spark: SparkSession, path: str, check: bool = True, time_zone: st
     if check:
         check_trip_schema(df)
     if dict(df.dtypes).get(PICKUP) == "timestamp":
-        df = df.withColumn(PICKUP, F.convert_timezone(
-            F.current_timezone(), F.lit(time_zone), F.col(PICKUP).cast("timestamp_ntz")))
+        df = df.withColumn(PICKUP, wall_from_micros(F.unix_micros(F.from_utc_timestamp(PICKUP, time_zone))))
     return df
 
 
+def _conformed(column: Column, held: T.DataType, wanted: str, utc_offset_hours: int) -> Column:
+    """A file's column in the type of the trip table; whole numbers stand for nanoseconds in times."""
+    if not wanted.startswith("timestamp") or held.typeName() == wanted:
+        return column.cast(wanted)
+    if isinstance(held, T.TimestampNTZType):
+        return wall_to_instant(column, utc_offset_hours)
+    if isinstance(held, T.LongType):
+        micros = F.call_function("div", column, F.lit(1000)) - (column % 1000 < 0).cast("long")
+    elif isinstance(held, T.TimestampType):
+        micros = F.unix_micros(column) + F.lit(utc_offset_hours * 3_600_000_000)
+    else:
+        return column.cast(wanted)
+    return wall_from_micros(micros) if wanted == "timestamp_ntz" else F.timestamp_micros(micros)
+
+
+def read_mixed_trips(spark: SparkSession, paths: Iterable[str], utc_offset_hours: int = -5) -> DataFrame:
+    """Trip files of differing layouts as one table with the columns and types of ``TRIP_COLUMNS``.
+
+    ``paths`` are files or folders of Parquet files.  Columns are matched by name
+    whatever their order and case; one that a file lacks is NULL, and further ones
+    are left out.  Times may be wall clock, in microseconds or nanoseconds, or
+    instants, which are read at ``utc_offset_hours``.  Every row is kept.  Raises
+    ``SchemaError`` naming the file if one lacks a column the demand job needs.
+
+    The driver reads each file's schema, one after another; files of one layout
+    are then scanned together.
+    """
+    # In a session of its own, so that the setting changes no other read.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    layouts: dict[str, list[str]] = {}
+    for path in (f for p in paths for f in parquet_files(spark, p)):
+        schema = reader.read.parquet(path).schema
+        held = {name.lower() for name in schema.names}
+        missing = [name for name, *_ in REQUIRED_TRIP_COLUMNS if name.lower() not in held]
+        if missing:
+            raise SchemaError(f"trip file {path} lacks {', '.join(missing)}")
+        layouts.setdefault(schema.json(), []).append(path)
+    if not layouts:
+        raise FileNotFoundError("no trip files found")
+
+    tables = []
+    for files in layouts.values():
+        df = reader.read.parquet(*files)
+        held = {f.name.lower(): f for f in df.schema.fields}
+        tables.append(df.select(*[
+            (_conformed(F.col(f"`{held[name.lower()].name}`"), held[name.lower()].dataType, kind, utc_offset_hours)
+             if name.lower() in held else F.lit(None).cast(kind)).alias(name)
+            for name, kind in TRIP_COLUMNS.items()]))
+    return reduce(DataFrame.union, tables)
+
+
 def trip_schema_report(df: DataFrame) -> DataFrame:
     """One row per required column: present, type_ok, n_null, n_nan.
 

@@ -9,19 +9,20 @@ them again (same checkpoint) when more files have landed, or pass
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from zonecast.config import (
-    COUNT, DEFAULT_CONFIG, DISTANCE, DROPOFF_ZONE, FARE, HOUR, INGESTED, PICKUP,
+    COUNT, DEFAULT_CONFIG, DISTANCE, DROPOFF_ZONE, FARE, FEATURE_COLUMNS, HOUR, HOURLY_COLUMNS, INGESTED, PICKUP,
     TRIP_IDENTITY_COLUMNS, ZONE, DemandConfig,
 )
 from zonecast.functions.time import floor_to_hour, hour_end_instant, instant_floor_hour, wall_date
 from zonecast.operators.cleaning import clean_trips
+from zonecast.operators.features import calendar_columns, series_window_columns
 from zonecast.operators.quality import landing_delay_minutes
-from zonecast.sources.tables import commit_table, read_table, table_exists
+from zonecast.sources.tables import is_written
 
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -60,25 +61,29 @@ def ingest_clean_trips(spark: SparkSession, feed_dir: str, out_dir: str, checkpo
     return _run(writer, "ingest_clean_trips", processing_time)
 
 
-def replace_keys_writer(table_path: str, keys: list[str]):
-    """A ``foreachBatch`` function that replaces the rows of updated keys in a table.
+def updates_writer(table_path: str):
+    """A ``foreachBatch`` function that appends the new values of updated keys to a table.
 
-    Each micro-batch carries the new totals of the keys it touched (update
-    mode); the table becomes (old rows of other keys) + (these rows), written
-    as a new committed version.  Replaying a batch writes the same rows again,
-    so the table is exactly-once across restarts.
+    Each micro-batch (update mode) writes only the keys it touched, whatever the
+    table holds.  ``read_latest`` returns the last value of every key.  A replayed
+    batch appends the same values again, which changes nothing for readers.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if table_exists(spark, table_path):
-            old = read_table(spark, table_path)
-            merged = old.join(batch.select(*keys), on=keys, how="left_anti").unionByName(batch)
-        else:
-            merged = batch
-        commit_table(merged, table_path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
     return write
 
 
+def read_latest(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
+    """The current row of each key in a table kept by ``updates_writer``.
+
+    Storing the result with ``commit_table`` now and then gives a compact copy.
+    """
+    updates = spark.read.parquet(table_path)
+    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    last = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__last"))
+    return last.select(*keys, "__last.*")
+
+
 def incremental_hourly_demand(spark: SparkSession, feed_dir: str, table_path: str,
                               checkpoint: str, cfg: DemandConfig = DEFAULT_CONFIG,
                               files_per_batch: int = 1, processing_time: str | None = None):
@@ -87,7 +92,7 @@ def incremental_hourly_demand(spark: SparkSession, feed_dir: str, table_path: st
     A streaming aggregate holds per (zone, hour) the count and the sums of
     fare and distance over every cleaned row landed so far; each micro-batch
     writes the new values of the keys it touched.  Means are therefore over
-    all rows, not means of batch means.
+    all rows, not means of batch means.  Read the table with ``read_latest``.
     """
     cleaned = clean_trips(read_feed(spark, feed_dir, files_per_batch), cfg)
     totals = (cleaned.groupBy(F.col(ZONE), floor_to_hour(PICKUP).alias(HOUR))
@@ -98,7 +103,7 @@ def incremental_hourly_demand(spark: SparkSession, feed_dir: str, table_path: st
                          (F.col("__dist") / F.col(COUNT)).alias("avg_distance"))
     writer = (rows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(replace_keys_writer(table_path, [ZONE, HOUR])))
+              .foreachBatch(updates_writer(table_path)))
     return _run(writer, "incremental_hourly_demand", processing_time)
 
 
@@ -129,6 +134,33 @@ def _closed_hour_state(cfg: DemandConfig):
     return update, out_schema, state_schema
 
 
+def _landed_hours(feed: DataFrame, cfg: DemandConfig) -> tuple[DataFrame, Column]:
+    """Cleaned rows with their hour and when it closes, and whether a row landed by then."""
+    close_at = (F.unix_micros(hour_end_instant(F.col(HOUR), cfg.utc_offset_hours))
+                + F.lit(cfg.allowed_lateness_hours * 3_600_000_000))
+    rows = clean_trips(feed, cfg).withColumn(HOUR, floor_to_hour(PICKUP)).withColumn("__close_us", close_at)
+    return rows, F.unix_micros(F.col(INGESTED)) <= F.col("__close_us")
+
+
+def _closed_hours(spark: SparkSession, feed_dir: str, cfg: DemandConfig, files_per_batch: int,
+                  disorder: str) -> DataFrame:
+    """Hourly demand as a stream that gives each zone-hour once, when it closes."""
+    rows, on_time = _landed_hours(read_feed(spark, feed_dir, files_per_batch).withWatermark(INGESTED, disorder), cfg)
+    counted = (rows.filter(on_time)
+               .withColumn("__close_ms", F.floor(F.col("__close_us") / 1000).cast("long"))
+               .select(ZONE, HOUR, FARE, DISTANCE, INGESTED, "__close_ms"))
+    update, out_schema, state_schema = _closed_hour_state(cfg)
+    return counted.groupBy(ZONE, HOUR).applyInPandasWithState(
+        update, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _check_order(query, disorder: str) -> None:
+    """Fail if the watermark dropped rows of a finished query."""
+    lost = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+    if lost:
+        raise RuntimeError(f"{lost} rows landed further out of order than {disorder}; allow more disorder")
+
+
 def streaming_hourly_demand(spark: SparkSession, feed_dir: str, out_dir: str, late_dir: str,
                             checkpoint_root: str, cfg: DemandConfig = DEFAULT_CONFIG,
                             files_per_batch: int = 1, processing_time: str | None = None,
@@ -148,38 +180,78 @@ def streaming_hourly_demand(spark: SparkSession, feed_dir: str, out_dir: str, la
     before.  It postpones closing by as much and changes no count.  A run that
     ends by itself fails if rows came further out of order, since they are lost.
     """
-    lateness_us = cfg.allowed_lateness_hours * 3_600_000_000
-    close_at = F.unix_micros(hour_end_instant(F.col(HOUR), cfg.utc_offset_hours)) + F.lit(lateness_us)
-
-    def counted_rows(feed: DataFrame) -> DataFrame:
-        return (clean_trips(feed, cfg)
-                .withColumn(HOUR, floor_to_hour(PICKUP))
-                .withColumn("__close_us", close_at))
-
-    on_time = F.unix_micros(F.col(INGESTED)) <= F.col("__close_us")
-
-    late = counted_rows(read_feed(spark, feed_dir, files_per_batch)).filter(~on_time).drop("__close_us")
-    late_q = _run(late.writeStream.format("parquet").outputMode("append")
+    rows, on_time = _landed_hours(read_feed(spark, feed_dir, files_per_batch), cfg)
+    late_q = _run(rows.filter(~on_time).drop("__close_us").writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{checkpoint_root}/late")
                   .option("path", late_dir), "late_trips", processing_time)
-
-    update, out_schema, state_schema = _closed_hour_state(cfg)
-    landed = read_feed(spark, feed_dir, files_per_batch).withWatermark(INGESTED, disorder)
-    counted = (counted_rows(landed).filter(on_time)
-               .withColumn("__close_ms", F.floor(F.col("__close_us") / 1000).cast("long"))
-               .select(ZONE, HOUR, FARE, DISTANCE, INGESTED, "__close_ms"))
-    closed = counted.groupBy(ZONE, HOUR).applyInPandasWithState(
-        update, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-    main_q = _run(closed.writeStream.format("parquet").outputMode("append")
+    main_q = _run(_closed_hours(spark, feed_dir, cfg, files_per_batch, disorder)
+                  .writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{checkpoint_root}/closed")
                   .option("path", out_dir), "closed_hours", processing_time)
     if not processing_time:
-        lost = sum(op["numRowsDroppedByWatermark"] for p in main_q.recentProgress for op in p["stateOperators"])
-        if lost:
-            raise RuntimeError(f"{lost} rows landed further out of order than {disorder}; allow more disorder")
+        _check_order(main_q, disorder)
     return main_q, late_q
 
 
+def _feature_writer(out_dir: str, cfg: DemandConfig):
+    """Store the feature rows of newly closed hours.
+
+    A batch's folder also holds the latest rows of each zone with running totals,
+    so the next batch reads that one folder and not the whole history.
+    """
+    reach = max(*cfg.lags, *cfg.rolling_windows)
+    upto = Window.partitionBy(ZONE).orderBy(HOUR).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {"total_rows": F.lit(1), "total_fare": F.col("avg_fare"), "total_distance": F.col("avg_distance"),
+              "total_demand": F.col(COUNT)}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"{out_dir}/batch_id={batch_id}"
+        if is_written(spark, folder):  # a replay after a stop: written rows stay as they are
+            return
+        series = batch.select(*HOURLY_COLUMNS, F.lit(True).alias("closed_now"),
+                              *[F.lit(None).cast("double").alias(t) for t in totals])
+        if batch_id:
+            latest = F.row_number().over(Window.partitionBy(ZONE).orderBy(F.desc(HOUR)))
+            series = series.union(
+                spark.read.parquet(f"{out_dir}/batch_id={batch_id - 1}").dropDuplicates([ZONE, HOUR])
+                .withColumn("__latest", latest).filter(F.col("__latest") <= reach)
+                .select(*HOURLY_COLUMNS, F.lit(False), *totals))
+        so_far = {t: F.coalesce(F.last(t, ignorenulls=True).over(upto), F.lit(0.0))
+                  + F.coalesce(F.sum(F.when(F.col("closed_now"), own.cast("double"))).over(upto), F.lit(0.0))
+                  for t, own in totals.items()}
+        mean = lambda t: F.col(t) / F.col("total_rows")
+        (series.withColumns({**calendar_columns(), **series_window_columns(cfg), **so_far})
+         .withColumns({"zone_avg_fare": mean("total_fare"), "zone_avg_distance": mean("total_distance"),
+                       "zone_avg_demand": mean("total_demand")})
+         .select(*FEATURE_COLUMNS, "closed_now", *totals).write.mode("append").parquet(folder))
+    return write
+
+
+def streaming_features(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
+                       cfg: DemandConfig = DEFAULT_CONFIG, files_per_batch: int = 1,
+                       processing_time: str | None = None, disorder: str = "1 hour"):
+    """Append a feature row for each zone-hour as it closes; read them with ``read_streamed_features``.
+
+    Hours close as in ``streaming_hourly_demand``.  Features look at the zone's
+    hours up to the row's own, so a written row never changes; the zone means
+    include the row itself.  A zone's hours close in their order, however the feed
+    is cut into batches.
+    """
+    writer = (_closed_hours(spark, feed_dir, cfg, files_per_batch, disorder)
+              .writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(_feature_writer(out_dir, cfg)))
+    query = _run(writer, "streaming_features", processing_time)
+    if not processing_time:
+        _check_order(query, disorder)
+    return query
+
+
+def read_streamed_features(spark: SparkSession, out_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The feature rows written so far; a zone's first ``max(lags)`` hours have none."""
+    return (spark.read.parquet(out_dir).filter(F.col("closed_now") & (F.col("total_rows") > max(cfg.lags)))
+            .dropDuplicates([ZONE, HOUR]).select(*FEATURE_COLUMNS))
+
+
 def late_trip_monitor(spark: SparkSession, feed_dir: str, table_path: str, checkpoint: str,
                       cfg: DemandConfig = DEFAULT_CONFIG, files_per_batch: int = 1,
                       processing_time: str | None = None):
@@ -193,7 +265,7 @@ def late_trip_monitor(spark: SparkSession, feed_dir: str, table_path: str, check
                    F.count_if(F.col(PICKUP).isNull()).alias("n_no_pickup")))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(replace_keys_writer(table_path, ["landing_hour"])))
+              .foreachBatch(updates_writer(table_path)))
     return _run(writer, "late_trip_monitor", processing_time)
 
 
@@ -206,7 +278,7 @@ def od_flow_counts(spark: SparkSession, feed_dir: str, table_path: str, checkpoi
               .agg(F.count(F.lit(1)).alias("n_trips"), F.sum(FARE).alias("total_fare")))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(replace_keys_writer(table_path, [ZONE, DROPOFF_ZONE, "pickup_date"])))
+              .foreachBatch(updates_writer(table_path)))
     return _run(writer, "od_flow_counts", processing_time)
 
 
