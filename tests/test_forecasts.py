@@ -74,7 +74,7 @@ def test_late_trips_count_once_they_have_landed(spark, data_root):
 
 
 def test_without_history_continued_features_are_the_feature_table(spark, data_root):
-    hourly = Q.hourly_demand(spark, f"{data_root}/sf0.001").cache()
+    hourly = Q.hourly_demand(spark, f"{data_root}/sf0.001")
     got, plain = features.continue_features(hourly, hourly.limit(0)), features.build_features(hourly)
     assert got.columns == plain.columns and got.count() == plain.count()
     keys = ["PULocationID", "pickup_hour", "lag_24h", "rolling_24h_mean", "hour"]
