@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import itertools
 import json
+import textwrap
 
 import numpy as np
 import pytest
@@ -100,6 +101,20 @@ def test_license_notices(spark):
         (1, 1): ("Apache", "2.0", []), (1, 2): ("GPL", "3", ["-license", "+licence"]), (None, 0): ("MIT", None, [])}
 
 
+def test_license_notices_in_long_and_wrapped_lines():
+    scan = licenses.Scanner(licenses.TEMPLATES, 0.2).scan
+    prose = " ".join(f"word{chr(97 + k % 26)} under the" for k in range(3000))
+    mit = licenses.TEMPLATES["MIT-text"]
+    text = f"{prose} {mit} {prose} Released under the MIT License. Licensed under the Apache License, Version 2.0. {prose}"
+    got = scan(text)
+    assert [(x[3], x[4], x[6]) for x in got] == [("MIT-text", None, []), ("MIT", None, []), ("Apache", "2.0", [])]
+    assert text[got[0][1]:][:got[0][2]] == mit
+    wrapped = "\n".join(["int x;", *(f" * {line}" for line in textwrap.wrap(mit, 70))])
+    assert [(x[0], x[3], x[6]) for x in scan(wrapped)] == [(1, "MIT-text", [])]
+    many = scan(f"{mit}\n" * 50)
+    assert [(x[0], x[6]) for x in many] == [(k, []) for k in range(50)]
+
+
 def test_chat_items(spark):
     # Turns and tools are made up for the test.
     call = lambda id_, name, args: {"id": id_, "name": name, "arguments": args}

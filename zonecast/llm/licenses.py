@@ -1,17 +1,19 @@
 """Find licence notices in documents by conditional compression.
 
-A line that a licence template helps to compress shares its wording.  Each
-candidate line is compressed once on its own and once with every template as a
-raw dictionary; the template that saves most is compared with the line word by
-word before it is reported.
+A text is read as a row of words, so line breaks and comment marks do not matter.
+Stretches little longer than a licence template that hold most of its words are
+compared with it word by word.  Every notice confirmed is compressed once on its
+own and once with the template as a raw dictionary; where notices overlap, the
+one whose template saves most is reported.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
@@ -32,89 +34,155 @@ TEMPLATES = {
                 "associated documentation files (the \"Software\"), to deal in the Software without restriction",
     "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}.",
 }
-# Every template has one of these words, so a line without any needs no look.
-SIGNAL = r"(?i)licen[sc]e|permi(?:ssion|tted)|creative commons|\bCC BY"
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+(?:-[^\W\d_]+)*")
 
 
 def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    return [w.lower() for w in _WORD.findall(text)]
+
+
+def _compressor(**settings) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=3, write_content_size=False, **settings)
+
+
+@dataclass
+class _Template:
+    license: str
+    words: list[str]  # "0" stands for the version
+    versioned: bool
+    most: int  # changes allowed
+    compressor: zstandard.ZstdCompressor
+
+
+@dataclass
+class _Notice:
+    first: int  # word, and the one after the last
+    end: int
+    license: str
+    version: str | None
+    changes: list[str]
+    gain: int
+    saving: float
 
 
 class Scanner:
-    """Compares lines with a set of templates."""
-
-    def __init__(self, templates: Mapping[str, str], most_changes: float) -> None:
-        self.most_changes = most_changes
-        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.known = [(name, _words(text.replace("{version}", " 0 ")), "{version}" in text, zstandard.ZstdCompressor(
-            level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-                text.replace("{version}", "").encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-            for name, text in templates.items()]
-        self.scan = lru_cache(maxsize=10_000)(self._scan)
-
-    def _scan(self, line: str) -> tuple | None:
-        raw = line.encode("utf-8", "replace")
-        alone = len(self.plain.compress(raw))
-        saved = sorted(((alone - len(c.compress(raw)), k) for k, (*_, c) in enumerate(self.known)),
-                       key=lambda x: (-x[0], x[1]))
-        for gain, k in saved:
-            if gain <= 0:
-                break
-            name, wanted, versioned, _ = self.known[k]
-            changes, version = self._differences(_words(line), wanted, versioned)
-            if len(changes) <= self.most_changes * len(wanted):
-                return name, version, gain / alone, changes
-        return None
+    """Compares texts with a set of templates."""
+
+    def __init__(self, templates: Mapping[str, str | tuple[str, ...]], most_changes: float) -> None:
+        self.plain = _compressor()
+        self.known = []
+        for name, wordings in templates.items():
+            for text in (wordings,) if isinstance(wordings, str) else wordings:
+                words = _words(text.replace("{version}", " 0 "))
+                known = " ".join(_words(text.replace("{version}", " "))).encode()
+                self.known.append(_Template(name, words, "{version}" in text, int(most_changes * len(words)), _compressor(
+                    dict_data=zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT))))
+
+    def scan(self, text: str) -> list[tuple]:
+        """``line, start, length, license, version, saving, changes`` of each notice, in order."""
+        words = _words(text)
+        present = set(words)
+        found = [n for t in self.known for lo, hi in self._stretches(words, present, t)
+                 for n in self._notices(words, lo, hi, t)]
+        if not found:
+            return []
+        taken, kept = bytearray(len(words)), []
+        for n in sorted(found, key=lambda n: (-n.gain, len(n.changes), n.first)):
+            if 1 not in taken[n.first:n.end]:
+                taken[n.first:n.end] = b"\1" * (n.end - n.first)
+                kept.append(n)
+        at = [m.span() for m in _WORD.finditer(text)]
+        rows, line, upto = [], 0, 0
+        for n in sorted(kept, key=lambda n: n.first):
+            start = at[n.first][0]
+            line, upto = line + text.count("\n", upto, start), start
+            rows.append((line, start, at[n.end - 1][1] - start, n.license, n.version, n.saving, n.changes))
+        return rows
 
     @staticmethod
-    def _differences(found: list[str], wanted: list[str], versioned: bool) -> tuple[list[str], str | None]:
-        """The least word changes that turn the template into some stretch of the line, and the version there."""
-        same = lambda w, f: w == f or versioned and w == "0" and f[0].isdigit()
-        # cost, then where it came from; the stretch may begin and end anywhere in the line
-        rows = [[(0, None)] * (len(found) + 1)]
-        for i, w in enumerate(wanted):
+    def _stretches(words: list[str], present: set[str], t: _Template) -> list[tuple[int, int]]:
+        """Where the text holds enough of the template's words close together; no notice lies elsewhere."""
+        wanted, least = set(t.words), len(t.words) - t.most
+        if sum(w in present or t.versioned and w == "0" for w in t.words) < least:
+            return []
+        hit = np.fromiter((w in wanted or t.versioned and w[0].isdigit() for w in words), dtype=bool, count=len(words))
+        width = len(t.words) + t.most
+        upto = np.concatenate([[0], np.cumsum(hit)])
+        begin = np.arange(len(words))
+        begin = begin[upto[np.minimum(begin + width, len(words))] - upto[begin] >= least]
+        return [(int(part[0]), min(int(part[-1]) + width, len(words)))
+                for part in np.split(begin, np.flatnonzero(np.diff(begin) > width) + 1) if len(part)]
+
+    def _notices(self, words: list[str], lo: int, hi: int, t: _Template) -> Iterator[_Notice]:
+        """Each notice in a stretch, from left to right."""
+        width = len(t.words) + t.most
+        while lo < hi:
+            block = words[lo:min(hi, lo + 3 * width)]  # a notice that ends in the last third is left to the next block
+            rows = self._compare(block, t)
+            costs = [cost for cost, _ in rows[-1]]
+            last = len(block) if lo + len(block) == hi else 2 * width
+            first = next((j for j in range(1, last + 1) if costs[j] <= t.most), None)
+            if first is None:
+                lo += width
+                continue
+            end = min(range(first, min(first + t.most, len(block)) + 1), key=costs.__getitem__)
+            start, changes, version = self._changes(block, t, rows, end)
+            raw = " ".join(block[start:end]).encode("utf-8", "replace")
+            alone = len(self.plain.compress(raw))
+            gain = alone - len(t.compressor.compress(raw))
+            yield _Notice(lo + start, lo + end, t.license, version, changes, gain, gain / alone)
+            lo += end
+
+    @staticmethod
+    def _compare(found: list[str], t: _Template) -> list[list[tuple]]:
+        """By template words and found words used: the least changes so far, and the last step there."""
+        rows = [[(0, None)] * (len(found) + 1)]  # a notice may begin anywhere
+        for i, w in enumerate(t.words):
+            any_version, above = t.versioned and w == "0", rows[i]
             row = [(i + 1, "-")]
             for j, f in enumerate(found):
-                row.append(min((rows[i][j][0] + (0 if same(w, f) else 2), "=" if same(w, f) else "x"),
-                               (rows[i][j + 1][0] + 1, "-"), (row[j][0] + 1, "+")))
+                same = w == f or any_version and f[0].isdigit()
+                row.append(min((above[j][0] + (0 if same else 2), "=" if same else "x"),
+                               (above[j + 1][0] + 1, "-"), (row[j][0] + 1, "+")))
             rows.append(row)
-        j = min(range(len(found) + 1), key=lambda k: rows[-1][k][0])
-        i, changes, version = len(wanted), [], None
+        return rows
+
+    @staticmethod
+    def _changes(found: list[str], t: _Template, rows: list[list[tuple]], j: int) -> tuple[int, list[str], str | None]:
+        """The first word of the notice that ends before word ``j``, its changes and its version."""
+        i, changes, version = len(t.words), [], None
         while i:
             step = rows[i][j][1]
             if step in ("-", "x"):
-                changes.append(f"-{wanted[i - 1]}")
+                changes.append(f"-{t.words[i - 1]}")
             if step in ("+", "x"):
                 changes.append(f"+{found[j - 1]}")
-            if step == "=" and versioned and wanted[i - 1] == "0":
+            if step == "=" and t.versioned and t.words[i - 1] == "0":
                 version = found[j - 1]
             i, j = i - (step != "+"), j - (step != "-")
-        return changes[::-1], version
+        return j, changes[::-1], version
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  templates: Mapping[str, str] = TEMPLATES, most_changes: float = 0.2) -> DataFrame:
-    """``<id_col>, line, license, version, saving, changes``: a row per licence notice found.
-
-    ``line`` counts a document's lines from 0.  ``saving`` is the share of the
-    line's compressed size that the template saves.  ``changes`` lists the words
-    missing from the template's wording (``-``) and those in their place (``+``);
-    a line with more than ``most_changes`` times the template's words changed is no
-    notice.  Null and empty texts have none.  Repeated rows are reported each.
+                  templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES, most_changes: float = 0.2) -> DataFrame:
+    """``<id_col>, line, license, version, saving, changes, start, length``: a row per licence notice found.
+
+    ``line`` is the line a notice begins in, counted from 0; ``start`` and
+    ``length`` give its place in the text in characters.  ``saving`` is the share
+    of the notice's compressed size that the template saves.  ``changes`` lists the
+    words missing from the template's wording (``-``) and those in their place
+    (``+``); a stretch with more than ``most_changes`` times the template's words
+    changed is no notice.  A licence may have several wordings.  Null and empty
+    texts have no notice.  Repeated rows are reported each.
     """
-    lines = docs.where(F.rlike(text_col, F.lit(SIGNAL))).select(
-        F.col(id_col).cast("long").alias("id"), F.posexplode(F.split(text_col, "\r?\n")).alias("line", "block")).where(
-        F.rlike("block", F.lit(SIGNAL)))
-
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scanner = Scanner(templates, most_changes)
         for batch in batches:
-            found = [(i, n, *hit) for i, n, block in zip(batch["id"], batch["line"], batch["block"])
-                     if (hit := scanner.scan(block))]
-            yield pd.DataFrame(found, columns=["id", "line", "license", "version", "saving", "changes"]).astype(
-                {"id": "Int64"})
-
-    return lines.mapInPandas(
-        scan, "id long, line int, license string, version string, saving double, changes array<string>"
-    ).withColumnRenamed("id", id_col)
+            found = [(i, *notice) for i, text in zip(batch["id"], batch["text"]) for notice in scanner.scan(text)]
+            yield pd.DataFrame(found, columns=[
+                "id", "line", "start", "length", "license", "version", "saving", "changes"]).astype({"id": "Int64"})
+
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where(
+        "text is not null").mapInPandas(
+        scan, "id long, line int, license string, version string, saving double, changes array<string>, "
+              "start int, length int").withColumnRenamed("id", id_col)
