@@ -115,6 +115,34 @@ def test_license_notices_in_long_and_wrapped_lines():
     assert [(x[0], x[6]) for x in many] == [(k, []) for k in range(50)]
 
 
+@pytest.mark.parametrize("license_, version, header", [
+    ("GPL", "2", """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version."""),
+    ("LGPL", "2.1", """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version."""),
+    ("AGPL", "3", """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""),
+    ("MPL", "2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""),
+    ("Apache", "2.0", """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License."""),
+    ("BSD", None, """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""),
+    ("CC-BY-NC-SA", "4.0", """This work is licensed under a Creative Commons
+Attribution-NonCommercial-ShareAlike 4.0 International License."""),
+])
+def test_published_license_headers(license_, version, header):
+    got = licenses.Scanner(licenses.TEMPLATES, 0.2).scan(f"Some file.\n{header}\nMore text.")
+    assert [(x[0], x[3], x[4], x[6]) for x in got] == [(1, license_, version, [])]
+
+
 def test_chat_items(spark):
     # Turns and tools are made up for the test.
     call = lambda id_, name, args: {"id": id_, "name": name, "arguments": args}

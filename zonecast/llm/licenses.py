@@ -19,16 +19,28 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Usual notices of common licences; {version} stands for any version number.
+_GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {license} as "
+    "published by the Free Software Foundation, either version {{version}} of the License, or (at your option) any "
+    "later version.")
+_CC_HEADER = "This work is licensed under a Creative Commons {terms} {{version}} International License."
+# Usual notices of common licences, in one or more wordings; {version} stands for any version number.
 TEMPLATES = {
+    "AGPL": _GNU_HEADER.format(work="program", license="Affero General Public License"),
     "Apache": "Licensed under the Apache License, Version {version}.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-           "that the following conditions are met:",
-    "CC-BY": "This work is licensed under a Creative Commons Attribution {version} International License.",
-    "CC-BY-NC": "Licensed under CC BY-NC {version}.",
-    "CC-BY-SA": "Licensed under CC BY-SA {version}.",
-    "GPL": "This work is licensed under the GNU General Public License, version {version}.",
-    "LGPL": "This library is licensed under the GNU Lesser General Public License, version {version}.",
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met:",
+            "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    "CC-BY": _CC_HEADER.format(terms="Attribution"),
+    "CC-BY-NC": ("Licensed under CC BY-NC {version}.", _CC_HEADER.format(terms="Attribution-NonCommercial")),
+    "CC-BY-NC-ND": _CC_HEADER.format(terms="Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA": _CC_HEADER.format(terms="Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND": _CC_HEADER.format(terms="Attribution-NoDerivatives"),
+    "CC-BY-SA": ("Licensed under CC BY-SA {version}.", _CC_HEADER.format(terms="Attribution-ShareAlike")),
+    "GPL": ("This work is licensed under the GNU General Public License, version {version}.",
+            _GNU_HEADER.format(work="program", license="General Public License")),
+    "LGPL": ("This library is licensed under the GNU Lesser General Public License, version {version}.",
+             _GNU_HEADER.format(work="library", license="Lesser General Public License")),
     "MIT": "Released under the MIT License.",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                 "associated documentation files (the \"Software\"), to deal in the Software without restriction",
