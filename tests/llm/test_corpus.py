@@ -70,6 +70,22 @@ def test_packed_texts_round_trip(spark, monkeypatch):
     assert packing.pack(spark.createDataFrame([(None, "a b", None)] * 3, "doc_id long, text string, source string")).count() == 3
 
 
+def test_near_copies_are_packed_apart(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for group in range(20):
+        words = [f"w{x}" for x in rng.integers(0, 10_000, 80)]
+        for copy in range(6):
+            changed = [*words]
+            changed[int(rng.integers(80))] = f"changed{copy}"
+            rows.append((len(rows), " ".join(changed), f"s{len(rows)}", group))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copied long")
+    placed = packing.pack(docs, capacity=1024).join(docs, "doc_id").toPandas()
+    assert len(placed) == len(rows)
+    assert not placed.duplicated(["sequence_id", "copied"]).any()
+    assert placed.sequence_id.nunique() <= 14  # unlike texts still share
+
+
 def test_pipeline_keeps_clean_texts_and_survives_odd_ones(spark, data_root, scratch):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("form", F.lit(1))
     odd = docs.limit(3).select(F.lit(None).cast("long").alias("doc_id"), *[F.lit(None).cast(t).alias(c) for c, t in docs.dtypes[1:]])

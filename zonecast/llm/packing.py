@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.llm.minhash import near_copies
 from zonecast.llm.tokens import token_count, tokens
 from zonecast.session import checkpoint_dir
 
@@ -92,7 +93,8 @@ def pack(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id", text_col
 
     ``start`` is the piece's first token within its document.  Pieces of one
     sequence add up to at most ``capacity`` tokens and come from different sources
-    and groups of duplicates; without ``group_col`` equal texts form a group.
+    and groups of duplicates; without ``group_col`` equal texts and near copies form
+    a group.
     Every token of every row is placed once, in ``piece_texts`` form recoverable
     as text.  Null and empty texts have no token and get no row.  A null source
     conflicts with nothing.  Rows that repeat an id are packed as they are.
@@ -107,6 +109,9 @@ def pack(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id", text_col
     shards = max(1, -(-rows.count() // SHARD_TEXTS))
     # Numbered rows of a stored table: as many in each shard, whatever the ids and copies are.
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
+    if group_col is None:
+        dealt = dealt.join(near_copies(docs, text_col), F.col("duplicates") == F.col("node"), "left").withColumn(
+            "duplicates", F.coalesce("root", "duplicates")).drop("node", "root")
 
     def place(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
         texts = texts.sort_values(["tokens", "id", "duplicates"], ignore_index=True)
