@@ -91,6 +91,18 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert docs.limit(5).select(language.predictor(spark, nothing)(F.col("text"))["lang"]).distinct().collect()[0][0] == "und"
 
 
+def test_one_odd_labelled_text_leaves_rejection_on(spark):
+    # Made-up words of two languages; one text has the wrong label, and one is junk.
+    rng = np.random.default_rng(8)
+    text = lambda letters: " ".join("".join(rng.choice(list(letters), 4)) for _ in range(80))
+    rows = [(text("abcde"), "x") for _ in range(300)] + [(text("vwxyz"), "y") for _ in range(300)]
+    odd = spark.createDataFrame([(text("vwxyz"),) for _ in range(60)] + [("klmn opqr " * 40,)], "text string").where(
+        F.pmod(F.xxhash64("text"), F.lit(10)) == 0).limit(1).withColumn("lang", F.lit("x"))
+    model = language.train(spark.createDataFrame(rows, "text string, lang string").union(odd))
+    assert odd.count() == 1 and model.tolerance.tolist() == [9.0, 9.0]
+    assert model.predict([text("abcde"), text("vwxyz"), text("fghijklmn")]).accepted.tolist() == [True, True, False]
+
+
 def test_license_notices(spark):
     text = ("Some prose.\nThis file is licensed under the Apache License, Version 2.0. See the file.\r\n"
             "This work is licensed under the GNU General Public Licence, version 3.\nHer driving license is new.")

@@ -69,7 +69,8 @@ class LanguageModel:
     backoff: list[np.ndarray] = field(default_factory=list)
     # Cross-entropy of labelled texts by language: mean, spread between texts, spread of one character.
     usual: np.ndarray | None = None
-    tolerance: float = 0.0
+    # How many of those spreads above the mean a text may lie, by language.
+    tolerance: np.ndarray | None = None
 
     def log_probabilities(self, codes: np.ndarray, k: int | None = None) -> np.ndarray:
         """A row per n-gram code and a column per language."""
@@ -127,7 +128,7 @@ class LanguageModel:
         # The posterior for even odds, as if no text held more than 64 independent characters.
         score = 1 / np.exp((lowest[:, None] - rate) * np.minimum(count, 64)[:, None]).sum(axis=1)
         mean, between, within = self.usual[best].T
-        limit = mean + self.tolerance * np.sqrt(between**2 + within**2 / np.maximum(count, 1))
+        limit = mean + self.tolerance[best] * np.sqrt(between**2 + within**2 / np.maximum(count, 1))
         return pd.DataFrame({
             "lang": np.where(known, np.array(self.langs, dtype=object)[best], UNKNOWN),
             "score": np.where(known, score, 0.0),
@@ -177,9 +178,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", o
     """Learn from at most ``texts_per_language`` whole texts of each language.
 
     The texts are those with the lowest hash, so the choice is repeatable.  Every
-    tenth is left out of the counts and used to calibrate rejection: the limit is
-    ``margin`` times the largest deviation found among them.  Rows with a null
-    text or language are ignored.  Without any usable row the model knows no
+    tenth is left out of the counts and used to calibrate rejection: a language's
+    limit is ``margin`` times the 99% quantile of the deviations of its own texts
+    among them.  Texts that another language fits better are not used for that.
+    Rows with a null text or language are ignored.  Without any usable row the model knows no
     language and answers ``und``.  ``order`` is 3 to 5 characters.
     """
     if not 3 <= order <= 5:
@@ -241,19 +243,22 @@ def _calibrate(held: DataFrame, model: LanguageModel, margin: float) -> None:
         for batch in batches:
             rate, n = shared.value.cross_entropies(batch["text"].tolist())
             own = rate[np.arange(len(batch)), [shared.value.langs.index(x) for x in batch["lang"]]]
-            yield pd.DataFrame({"lang": batch["lang"], "rate": own, "n": n})
+            yield pd.DataFrame({"lang": batch["lang"], "rate": own, "n": n, "fits": own <= rate.min(axis=1)})
 
     found = held.where(F.col("lang").isin(model.langs)).select("lang", "text").mapInPandas(
-        measure, "lang string, rate double, n long").toPandas()
-    usual, worst = [], 6.0
+        measure, "lang string, rate double, n long, fits boolean").toPandas()
+    usual, tolerance = [], []
     for lang in model.langs:
         own = found[found["lang"] == lang]
+        if own["fits"].any():
+            own = own[own["fits"]]
         rate, n = own["rate"].to_numpy(), own["n"].to_numpy()
         mean = np.median(rate) if len(own) else np.log(1 << CODE_BITS)
         usual.append((mean, 0.1, 1.5))  # nats: floors of the spreads
-        if len(own):
-            worst = max(worst, ((rate - mean) / np.sqrt(0.1**2 + 1.5**2 / n)).max())
-    model.usual, model.tolerance = np.array(usual), margin * worst
+        far = (rate - mean) / np.sqrt(0.1**2 + 1.5**2 / n)
+        # The lower neighbour, so that one odd text among few does not count.
+        tolerance.append(margin * max(6.0, np.quantile(far, 0.99, method="lower") if len(own) else 0.0))
+    model.usual, model.tolerance = np.array(usual), np.array(tolerance)
 
 
 def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
