@@ -74,6 +74,13 @@ def test_simhash_of_odd_tables(spark):
     assert sorted(str(r.doc_id) for r in simhash.drop_near_duplicates(rows).collect()) == ["4", "None"]
 
 
+def test_unlike_texts_without_own_ids_all_stay(spark):
+    rows = [(None, "first text without any id"), (None, "another one that is quite different"), (None, "first text without any id"),
+            (7, "a text whose id is repeated"), (7, "something else under that same id"), (8, "a text whose id is repeated")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[1], rows[3], rows[4]]))
+
+
 ODD_VECTORS = [None, [], [0.0] * 24, [float("nan")] + [1.0] * 23, [float("inf")] + [1.0] * 23, [None] + [1.0] * 23, [1.0, 2.0]]
 
 

@@ -70,6 +70,13 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         run, "id long, fingerprint long")
 
 
+def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` fingerprints with the ``root`` of their component."""
+    roots = connected_components(close_fingerprints(distinct.select("fingerprint"), max_bits), "a", "b")
+    return distinct.join(roots, distinct.fingerprint == roots.node, "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")).drop("node")
+
+
 def _blocks(max_bits: int) -> list[int]:
     """Signed masks of the block pairs that close fingerprints are joined on."""
     n = max_bits + 2
@@ -126,9 +133,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, words).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least")).checkpoint()
-    roots = connected_components(close_fingerprints(distinct.select("fingerprint"), max_bits), "a", "b")
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = _rooted(distinct, max_bits)
     first = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     groups = rooted.join(first, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select(
@@ -140,10 +145,19 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest id.
 
-    Columns stay as they are.  Rows that repeat an id count as one document, of
-    which one row stays.  Rows without an id can't be told apart and are dropped
-    if their text has a copy with an id; otherwise one of them stays.
+    Columns stay as they are.  Unlike texts all stay, also if their ids are null or
+    repeated.  A row without an id stays only if no row of its group has one; among
+    equal ids the text with the smallest hash stays.
     """
-    groups = near_duplicates(docs, id_col, text_col, words, max_bits)
-    kept = groups.select(F.col("component_id").alias(id_col)).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept[id_col]), "left_semi").dropDuplicates([id_col])
+    checkpoint_dir(docs.sparkSession)
+    # The hash of the text tells rows apart where ids don't.
+    marked = docs.withColumn("__hash", F.xxhash64(text_col))
+    prints = fingerprints(marked, "__hash", text_col, words).distinct().checkpoint()
+    rooted = _rooted(prints.select("fingerprint").distinct().checkpoint(), max_bits)
+    first = marked.groupBy("__hash").agg(
+        F.min(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"))).alias("first"))
+    kept = first.join(prints.withColumnRenamed("id", "__hash"), "__hash").join(rooted, "fingerprint").groupBy(
+        "root").agg(F.min(F.struct("first", "__hash")).alias("kept")).select(
+        F.col("kept.first.id").alias("__kept_id"), F.col("kept.__hash").alias("__kept_hash"))
+    same = (F.col("__hash") == F.col("__kept_hash")) & F.col(id_col).eqNullSafe(F.col("__kept_id"))
+    return marked.join(kept, same, "left_semi").dropDuplicates([id_col, "__hash"]).drop("__hash")
