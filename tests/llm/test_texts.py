@@ -55,6 +55,13 @@ def test_names_of_containers_do_not_hide_the_article():
     assert extraction.main_text(page) == "Text one."
 
 
+@pytest.mark.parametrize("name", ["site has-sidebar", "no-sidebar", "fixed-header", "content-sidebar-wrap"])
+def test_names_of_layouts_do_not_hide_the_article(name):
+    page = (f'<body><div class="{name}"><div class="site-header">Site name.</div><div><article><p>Text one.</p>'
+            '<div class="related-posts">Read more.</div><p>Text two.</p></article></div><div class="cookie-notice">We use cookies.</div></div>')
+    assert extraction.main_text(page) == "Text one. Text two."
+
+
 def test_odd_pages_through_spark(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<nav>x</nav>",), ("<article>Yes &eacute;</article>",)], "html string")
     assert [r[0] for r in pages.select(extraction.extract_text(F.col("html"))).collect()] == ["", "", "", "Yes é"]

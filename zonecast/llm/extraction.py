@@ -33,12 +33,14 @@ _UNWANTED = (
     r"menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|"
     r"subscribe|toolbar|widget)")
 _BOILERPLATE_NAMES = re.compile(rf"(?:^|[\s_-]){_UNWANTED}(?:$|[\s_-])", re.I)
-# Containers of the article have names like "has-sidebar" too, so theirs must match as a whole.
+# Containers of the article have names like "fixed-header" too, so only a whole name is certain.
 _BOILERPLATE_CONTAINER = re.compile(rf"(?:^|\s){_UNWANTED}(?:$|\s)", re.I)
+# Names that say what else is on the page, not what the element is.
+_LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|hide|no|with|without)[_-]\S+", re.I)
 _CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # What the place of a block counts for, against neighbours that pull by at most a few units.
-_CERTAIN, _LIKELY, _PULL = 100.0, 3.0, 1.0
+_CERTAIN, _UNLIKELY, _LIKELY, _PULL = 100.0, 6.0, 3.0, 1.0
 
 
 @dataclass
@@ -59,16 +61,26 @@ class _Block:
 
 
 def _place(name: str, attributes: str, above: float) -> float:
-    """Boilerplate stays boilerplate inside; a named container speaks for what is in it."""
+    """Certain boilerplate stays boilerplate inside; a named container speaks for what is in it.
+
+    A name that only contains a word for boilerplate makes it likely, until an
+    article inside says otherwise.
+    """
     if above <= -_CERTAIN or name in _BOILERPLATE:
         return -_CERTAIN
     named = " ".join(x for m in _NAMED.findall(attributes) for x in m if x) if attributes else ""
-    unwanted = _BOILERPLATE_CONTAINER if name in _CONTENT else _BOILERPLATE_NAMES
-    if named and name not in {"html", "body"} and unwanted.search(named):
+    if name in {"html", "body"}:
+        return above
+    if _BOILERPLATE_CONTAINER.search(named):
         return -_CERTAIN
     if name in _CONTENT:
         return _CERTAIN
-    return max(above, _LIKELY) if named and _CONTENT_NAMES.search(named) else above
+    named = _LAYOUT_NAMES.sub("", named)
+    if _BOILERPLATE_NAMES.search(named):
+        return -_UNLIKELY
+    if _CONTENT_NAMES.search(named):
+        return 0.0 if above < 0 else max(above, _LIKELY)
+    return above
 
 
 def blocks(html: str) -> list[_Block]:
