@@ -44,6 +44,22 @@ def test_hours_count_rows_that_land_at_one_instant(spark, trip, scratch):
     assert spark.read.parquet(f"{scratch}/late").count() == 2
 
 
+def test_rows_lost_early_in_a_long_feed_fail_the_run(spark, trip, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "PROGRESS_SECONDS", 0.2)
+    pickup = trip.first().tpep_pickup_datetime
+    landing = pickup.replace(minute=0, second=0, microsecond=0, tzinfo=dt.timezone.utc) + dt.timedelta(hours=1)
+    later = landing + dt.timedelta(hours=4)
+    feed = deliver(trip, f"{scratch}/feed", [[later], [later], [landing], *[[later]] * 12])
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, "8")  # fewer than there are batches
+    try:
+        with pytest.raises(RuntimeError, match="1 rows landed further out of order"):
+            jobs.streaming_hourly_demand(spark, feed, f"{scratch}/hours", f"{scratch}/late", f"{scratch}/progress")
+    finally:
+        spark.conf.set(kept, before)
+
+
 def test_updates_leave_other_rows_alone(spark, scratch):
     write = jobs.updates_writer(f"{scratch}/table")
     rows = lambda *r: spark.createDataFrame(r, "zone int, n long")

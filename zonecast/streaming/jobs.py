@@ -24,6 +24,8 @@ from zonecast.operators.features import calendar_columns, series_window_columns
 from zonecast.operators.quality import landing_delay_minutes
 from zonecast.sources.tables import is_written
 
+PROGRESS_SECONDS = 2
+
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The landing feed as a stream, with the schema stored in its Parquet files.
@@ -46,6 +48,30 @@ def _run(writer, query_name: str, processing_time: str | None):
     return q
 
 
+def _run_in_order(spark: SparkSession, writer, query_name: str, processing_time: str | None, disorder: str):
+    """Like ``_run``, but a run that ends by itself fails if the watermark dropped rows.
+
+    Spark keeps only the latest progress updates, so they are read while the query runs.
+    """
+    if processing_time:
+        return _run(writer, query_name, processing_time)
+    kept = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates"))
+    q = writer.queryName(query_name).trigger(availableNow=True).start()
+    lost, ended = {}, False
+    while not ended:
+        ended = q.awaitTermination(PROGRESS_SECONDS)
+        recent = {(p["batchId"], p["timestamp"]): sum(op["numRowsDroppedByWatermark"] for op in p["stateOperators"])
+                  for p in q.recentProgress}
+        if len(recent) >= kept and not recent.keys() & lost.keys():
+            q.stop()
+            raise RuntimeError("progress updates were missed, so lost rows can't be ruled out; "
+                               "raise spark.sql.streaming.numRecentProgressUpdates")
+        lost |= recent
+    if sum(lost.values()):
+        raise RuntimeError(f"{sum(lost.values())} rows landed further out of order than {disorder}; allow more disorder")
+    return q
+
+
 def ingest_clean_trips(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
                        cfg: DemandConfig = DEFAULT_CONFIG, files_per_batch: int = 1,
                        processing_time: str | None = None):
@@ -154,13 +180,6 @@ def _closed_hours(spark: SparkSession, feed_dir: str, cfg: DemandConfig, files_p
         update, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def _check_order(query, disorder: str) -> None:
-    """Fail if the watermark dropped rows of a finished query."""
-    lost = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
-    if lost:
-        raise RuntimeError(f"{lost} rows landed further out of order than {disorder}; allow more disorder")
-
-
 def streaming_hourly_demand(spark: SparkSession, feed_dir: str, out_dir: str, late_dir: str,
                             checkpoint_root: str, cfg: DemandConfig = DEFAULT_CONFIG,
                             files_per_batch: int = 1, processing_time: str | None = None,
@@ -184,12 +203,10 @@ def streaming_hourly_demand(spark: SparkSession, feed_dir: str, out_dir: str, la
     late_q = _run(rows.filter(~on_time).drop("__close_us").writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{checkpoint_root}/late")
                   .option("path", late_dir), "late_trips", processing_time)
-    main_q = _run(_closed_hours(spark, feed_dir, cfg, files_per_batch, disorder)
-                  .writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{checkpoint_root}/closed")
-                  .option("path", out_dir), "closed_hours", processing_time)
-    if not processing_time:
-        _check_order(main_q, disorder)
+    main_q = _run_in_order(spark, _closed_hours(spark, feed_dir, cfg, files_per_batch, disorder)
+                           .writeStream.format("parquet").outputMode("append")
+                           .option("checkpointLocation", f"{checkpoint_root}/closed")
+                           .option("path", out_dir), "closed_hours", processing_time, disorder)
     return main_q, late_q
 
 
@@ -240,10 +257,7 @@ def streaming_features(spark: SparkSession, feed_dir: str, out_dir: str, checkpo
     writer = (_closed_hours(spark, feed_dir, cfg, files_per_batch, disorder)
               .writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(_feature_writer(out_dir, cfg)))
-    query = _run(writer, "streaming_features", processing_time)
-    if not processing_time:
-        _check_order(query, disorder)
-    return query
+    return _run_in_order(spark, writer, "streaming_features", processing_time, disorder)
 
 
 def read_streamed_features(spark: SparkSession, out_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
