@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import extraction, language, licenses, mixing, neighbours, packing, simhash, topk, warc
+from zonecast.llm import (contamination, extraction, filter_audit, language, licenses, mixing, neighbours, packing, prefixes,
+                          simhash, topk, warc)
 from zonecast.session import work_root
 
 SEQUENCE_TOKENS = 1024
@@ -94,3 +95,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of fixed length."""
     return packing.pack(_table(spark, data_dir, "documents"), capacity=SEQUENCE_TOKENS)
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every shared or single beginning of the conversations, with a digest of those that end there."""
+    nodes, ends = prefixes.prefix_tree(turns, conversations)
+    digest = F.coalesce("digest", F.sha2(F.lit(b""), 256)).alias("ends_sha256")
+    return nodes.join(prefixes.end_digests(ends), ["conv_id", "depth"], "left").select(*nodes.columns, digest)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they could be applied in."""
+    return filter_audit.audit_orders(filter_audit.failure_counts(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and a digest of the items they are from."""
+    found = contamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "spans")
