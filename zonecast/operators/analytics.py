@@ -15,7 +15,7 @@ from zonecast.config import (
     DEFAULT_CONFIG, DISTANCE, DROPOFF, DROPOFF_ZONE, FARE, HOUR, PICKUP, ZONE, DemandConfig,
 )
 from zonecast.functions.text import nfc_trimmed, trimmed_lower
-from zonecast.functions.time import floor_to_hour, wall_clock, wall_date, wall_micros
+from zonecast.functions.time import floor_to_hour, wall_clock, wall_date, wall_from_micros, wall_micros
 
 
 def zone_lookup(zones: DataFrame) -> DataFrame:
@@ -121,6 +121,30 @@ def trip_duration_stats(cleaned: DataFrame, max_hours: int = 6) -> DataFrame:
                  F.percentile("minutes", 0.5).alias("median_minutes")))
 
 
+def trips_under_way_per_hour(cleaned: DataFrame, max_hours: int = 6, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per clock hour: the most trips under way at one instant, and the mean number under way.
+
+    Trips with a plausible duration count from their pickup up to their drop-off.
+    Each is cut at the full hours, so an hour is summed up on its own.  Changes are
+    added up per instant before they are put in order, so an hour's rows are bounded
+    by the feed's time resolution, not by its trips.
+    """
+    hour = 3_600_000_000
+    trips = cleaned.select(wall_micros(PICKUP).alias("a"), wall_micros(DROPOFF).alias("b")).filter(
+        (F.col("b") > F.col("a")) & (F.col("b") - F.col("a") <= max_hours * hour))
+    parts = trips.withColumn("h", F.explode(F.sequence(F.floor(F.col("a") / hour), F.floor((F.col("b") - 1) / hour)))).select(
+        "h", F.greatest("a", F.col("h") * hour).alias("a"), F.least("b", (F.col("h") + 1) * hour).alias("b"))
+    changes = parts.select("h", F.inline(F.array(
+        F.struct(F.col("a").alias("at"), F.lit(1).alias("change"), (F.col("b") - F.col("a")).alias("micros")),
+        F.struct(F.col("b").alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("micros"))))).groupBy(
+        "h", "at").agg(F.sum("change").alias("change"), F.sum("micros").alias("micros"))
+    now = F.sum("change").over(Window.partitionBy("h").orderBy("at"))
+    start = wall_from_micros(F.col("h") * hour)
+    return changes.withColumn("now", now).groupBy("h").agg(
+        F.max("now").alias("peak"), (F.sum("micros") / hour).alias("mean_under_way")).select(
+        start.alias("hour_start"), "peak", "mean_under_way").filter(F.col("hour_start") < wall_clock(cfg.period_end))
+
+
 def payment_mix_by_zone(cleaned: DataFrame) -> DataFrame:
     """Trips and share of the zone's trips per (pickup zone, payment type)."""
     counts = cleaned.groupBy(ZONE, "payment_type").agg(F.count(F.lit(1)).alias("n_trips"))

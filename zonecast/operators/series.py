@@ -9,6 +9,7 @@ zone.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -203,3 +204,34 @@ def exponential_smoothing_level(hourly: DataFrame, alpha: float = 0.3) -> DataFr
         })
 
     return hourly.select(ZONE, HOUR, COUNT).groupBy(ZONE).applyInPandas(smooth, schema)
+
+
+def demand_discords(grid: DataFrame, hours: int = 24) -> DataFrame:
+    """Per zone, the stretch of ``hours`` clock hours that is least like any other of the zone.
+
+    A stretch is compared with all that do not overlap it, hour by hour; its nearest
+    one is its neighbour.  The stretch farthest from its neighbour is returned, the
+    earliest on ties.  Counts are whole numbers, so squared distances are exact.  A
+    zone's group is its series, bounded by the hours covered.  Series shorter than
+    two stretches give no row.
+    """
+    schema = f"{ZONE} int, start_hour timestamp_ntz, n_trips long, distance double, neighbour_start timestamp_ntz"
+
+    def find(zone: pd.DataFrame) -> pd.DataFrame:
+        zone = zone.sort_values(HOUR, ignore_index=True)
+        x, n = zone[COUNT].to_numpy(), len(zone) - hours + 1
+        if n <= hours:
+            return pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
+        start, none = np.arange(n), np.iinfo(np.int64).max
+        nearest = np.full(n, none)  # squared distance times n, plus the neighbour's start
+        for lag in range(hours, n):
+            upto = np.concatenate([[0], np.cumsum((x[lag:] - x[:-lag]) ** 2)])
+            apart = (upto[hours:] - upto[:-hours]) * n
+            nearest[:n - lag] = np.minimum(nearest[:n - lag], apart + start[lag:])
+            nearest[lag:] = np.minimum(nearest[lag:], apart + start[:n - lag])
+        k = int(np.argmax(np.where(nearest == none, -1, nearest // n)))
+        return pd.DataFrame({
+            ZONE: zone[ZONE].iloc[:1], "start_hour": zone[HOUR].iloc[k], "n_trips": x[k:k + hours].sum(),
+            "distance": np.sqrt(nearest[k] // n), "neighbour_start": zone[HOUR].iloc[nearest[k] % n]})
+
+    return grid.select(ZONE, HOUR, COUNT).groupBy(ZONE).applyInPandas(find, schema)

@@ -22,12 +22,15 @@ from zonecast.operators.cleaning import clean_trips, with_reasons
 from zonecast.operators.demand import hourly_demand
 from zonecast.operators.features import build_features, continue_features
 from zonecast.operators.models import day_ahead_forecast, day_counts, fit_day_profile
+from zonecast.operators.outlook import nowcast, reconciled_forecasts
+from zonecast.operators.repair import KEYS, late_hour_counts, repaired_features
 from zonecast.operators.splitting import (
     check_ratios, label_splits, split_cutoffs, split_summary,
 )
 from zonecast.operators.store import compact_demand_store, upsert_hourly_demand
 from zonecast.sources.tables import commit_table, input_version, read_marker, read_table, write_marker
 from zonecast.sources.trips import read_mixed_trips, read_trips
+from zonecast.sources.zones import read_zones
 
 
 def harmonize_job(spark: SparkSession, paths: Iterable[str], out_path: str,
@@ -81,6 +84,39 @@ def day_ahead_job(spark: SparkSession, trips_path: str, root: str, day: _dt.date
     return read_table(spark, f"{root}/forecasts")
 
 
+def reconciled_forecast_job(spark: SparkSession, trips_path: str, zones_path: str, root: str, day: _dt.date,
+                            cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Store forecasts for zones, boroughs and the city that add up, made at the midnight before ``day``; return them."""
+    commit_table(day_counts(clean_trips(read_trips(spark, trips_path, check=True), cfg), day, cfg), f"{root}/counts")
+    counts = read_table(spark, f"{root}/counts")
+    commit_table(reconciled_forecasts(counts, read_zones(spark, zones_path), day, cfg), f"{root}/forecasts")
+    return read_table(spark, f"{root}/forecasts")
+
+
+def nowcast_job(spark: SparkSession, trips_path: str, root: str, day: _dt.date, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Store estimates of the final counts of the two days before ``day``, as of its midnight; return them."""
+    trips = clean_trips(read_trips(spark, trips_path, check=True), cfg)
+    commit_table(day_counts(trips, day, cfg), f"{root}/counts")
+    commit_table(nowcast(read_table(spark, f"{root}/counts"), trips, day, cfg=cfg), f"{root}/estimates")
+    return read_table(spark, f"{root}/estimates")
+
+
+def repair_features_job(spark: SparkSession, trips_path: str, features_path: str, repairs_path: str, day: _dt.date,
+                        cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Bring stored clock-hour features up to the trips that landed on ``day``; return the rows it wrote.
+
+    The rows are stored first and then put into a new version of the feature table,
+    so an interrupted repair leaves the old table and can simply be run again.
+    """
+    trips = clean_trips(read_trips(spark, trips_path, check=True), cfg)
+    stored = read_table(spark, features_path)
+    commit_table(repaired_features(stored, late_hour_counts(trips, day), cfg), repairs_path)
+    repairs = read_table(spark, repairs_path)
+    if not repairs.isEmpty():
+        commit_table(stored.join(repairs, KEYS, "left_anti").unionByName(repairs.drop("change")), features_path)
+    return repairs
+
+
 def split_job(spark: SparkSession, features_path: str, out_root: str,
               train_ratio: float | None = None, val_ratio: float | None = None,
               cfg: DemandConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,7 @@ from zonecast.config import (
 )
 from zonecast.functions.time import floor_to_hour, wall_clock
 from zonecast.operators import analytics, approx, cleaning, features, graph, models
-from zonecast.operators import quality, reports, series, splitting, store
+from zonecast.operators import quality, repair, reports, series, splitting, store
 from zonecast.operators.demand import hourly_demand as _hourly
 from zonecast.operators.ordering import with_row_numbers
 from zonecast.plans import jobs
@@ -33,6 +33,7 @@ from zonecast.sources.zones import read_demand_store, read_zones
 # fixed value keeps the merge reproducible (rerunning it changes nothing).
 DEFAULT_RUN_AT = _dt.datetime(2024, 2, 21, 0, 0, tzinfo=_dt.timezone.utc)
 FORECAST_DAY = _dt.date(2024, 1, 31)
+REPAIR_DAY = _dt.date(2024, 2, 2)
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,6 +274,11 @@ def trip_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.trip_duration_stats(_cleaned(spark, data_dir))
 
 
+def trips_under_way_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at once, and on average, in each hour."""
+    return analytics.trips_under_way_per_hour(_cleaned(spark, data_dir))
+
+
 def payment_mix_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and share per (pickup zone, payment type)."""
     return analytics.payment_mix_by_zone(_cleaned(spark, data_dir))
@@ -403,6 +409,20 @@ def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.demand_anomalies(_hourly_rows(spark, data_dir))
 
 
+def demand_discords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's most unusual day-long stretch of demand."""
+    return series.demand_discords(series.dense_hourly_grid(_hourly_rows(spark, data_dir)))
+
+
+def late_trip_feature_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clock-hour features as of a day, repair them for the trips that landed on it, return the repaired rows."""
+    root = work_root(spark, "feature-repair")
+    before = _cleaned(spark, data_dir).filter(repair.landed_before(REPAIR_DAY))
+    commit_table(series.clock_hour_lag_features(series.dense_hourly_grid(_hourly(before))), f"{root}/features")
+    return jobs.repair_features_job(
+        spark, f"{data_dir}/trip_records.parquet", f"{root}/features", f"{root}/repairs", REPAIR_DAY)
+
+
 def exponential_smoothing_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed demand level and one-step forecast per zone."""
     return series.exponential_smoothing_level(_hourly_rows(spark, data_dir))
@@ -440,6 +460,17 @@ def day_ahead_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.day_ahead_job(spark, f"{data_dir}/trip_records.parquet", path, FORECAST_DAY)
 
 
+def reconciled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for a day's hours by zone, borough and city that add up; stored."""
+    return jobs.reconciled_forecast_job(spark, f"{data_dir}/trip_records.parquet", f"{data_dir}/taxi_zones.parquet",
+                                        work_root(spark, "reconciled"), FORECAST_DAY)
+
+
+def nowcast_recent_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of the final hourly counts of the last two days, late trips included; stored."""
+    return jobs.nowcast_job(spark, f"{data_dir}/trip_records.parquet", work_root(spark, "nowcast"), FORECAST_DAY)
+
+
 def demand_ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge coefficients fitted on the training split."""
     labelled = splitting.temporal_split(_feature_rows(spark, data_dir))
