@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import json
 import textwrap
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,10 +88,10 @@ def test_languages_of_held_out_texts(spark, data_root):
     right = docs.where(held & F.col("lang").isNotNull() & (F.length("text") > 100)).select(
         F.avg((predict(F.col("text"))["lang"] == F.col("lang")).cast("int"))).first()[0]
     assert right >= 0.98
-    # The probabilities of what may follow a context add up to nearly one; rare letters have the rest.
-    context = model.contexts[-1][len(model.contexts[-1]) // 2]
-    follows = np.exp(model.log_probabilities((context << np.uint64(language.CODE_BITS)) | model.grams[0]))
-    assert follows.sum(axis=0) == pytest.approx(1, abs=0.01)
+    # The probabilities of what may follow a context add up to nearly one; letters never seen have the rest.
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha() and c == c.lower()[0]] + [" "]
+    follows = np.concatenate([language.runs_of(np.array([*map(ord, "the" + c)]), 4) for c in letters if ord(c) < 0x600], axis=1)
+    assert np.exp(model.log_probabilities(follows)).sum(axis=0) == pytest.approx(1, abs=0.01)
     odd = model.predict([None, "", "12 %", "zxqj wvkq qqzx jjkw " * 30, "a" * 3_000_000])
     assert odd.lang.tolist()[:3] == ["und"] * 3 and odd.score.tolist()[:3] == [0, 0, 0]
     assert not odd.accepted[:4].any() and odd.score.between(0, 1).all()
@@ -98,6 +99,57 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert docs.limit(5).select(language.predictor(spark, nothing)(F.col("text"))["lang"]).distinct().collect()[0][0] == "und"
 
 
+def plain_kneser_ney(texts, order):
+    """The probability of a letter after others, from interpolated Kneser-Ney counts in dictionaries."""
+    padded = [" " * (order - 1) + " ".join(t.split()) + " " for t in texts]
+    counts = [Counter(t[i:i + order] for t in padded for i in range(len(t) - order + 1))]
+    for _ in range(order - 1):
+        counts.insert(0, Counter(g[1:] for g in counts[0]))
+
+    def probability(gram):
+        if not gram:
+            return 1 / language.LETTERS
+        own = counts[len(gram) - 1]
+        once, twice = (sum(n == k for n in own.values()) for k in (1, 2))
+        discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+        after = [n for g, n in own.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return probability(gram[1:])
+        return (max(0, own[gram] - discount) + discount * len(after) * probability(gram[1:])) / sum(after)
+    return probability
+
+
+def test_probabilities_match_plain_counts(spark):
+    # Made-up words; a text's hash decides whether it is counted or used to calibrate.
+    rng = np.random.default_rng(7)
+    texts = [" ".join("".join(rng.choice(list("abcdé"), 3)) for _ in range(6)) for _ in range(40)]
+    table = spark.createDataFrame([(t, "x") for t in texts], "text string, lang string")
+    model = language.train(table)
+    counted = [r.text for r in table.where(F.pmod(F.xxhash64("text"), F.lit(10)) != 0).collect()]
+    plain = plain_kneser_ney(counted, 4)
+    for gram in ["abcd", " abc", "  ab", "zzab", "abz ", "éabé", texts[0][:4]]:
+        got = np.exp(model.log_probabilities(language.runs_of(np.array([*map(ord, gram)]), 4)))[0, 0]
+        assert got == pytest.approx(plain(gram), rel=1e-4)
+
+
+def test_scripts_with_thousands_of_letters_keep_them_all(spark):
+    # Two made-up languages share their 40 frequent signs; each has 3,000 rare ones of its own.
+    rng = np.random.default_rng(9)
+    signs = [chr(0x4E00 + k) for k in range(6040)]
+    def text(own):
+        rare = rng.integers(0, 3000, 30) + 40 + 3000 * own
+        return "".join(x for k in rare for x in (*(signs[j] for j in rng.integers(0, 40, 4)), signs[k]))
+    model = language.train(spark.createDataFrame([(text(k % 2), "xy"[k % 2]) for k in range(1600)], "text string, lang string"))
+    assert model.predict([text(k % 2) for k in range(200)]).lang.tolist() == ["x", "y"] * 100
+
+
+def test_only_the_lowest_hashes_are_ranked(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("lang"), F.xxhash64("id").alias("key"))
+    keys = rows.toPandas().groupby("lang").key.apply(sorted)
+    assert language._lowest_keys(rows.union(rows), 200) == {x: keys[x][199] for x in "ab"}
+    assert language._lowest_keys(rows, 10_000) == {x: keys[x][-1] for x in "ab"}
+
+
 def test_one_odd_labelled_text_leaves_rejection_on(spark):
     # Made-up words of two languages; one text has the wrong label, and one is junk.
     rng = np.random.default_rng(8)
