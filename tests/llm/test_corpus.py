@@ -1,5 +1,7 @@
 """Mixing, packing and the pipeline that joins them."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -33,6 +35,35 @@ def test_mix_takes_whole_epochs_and_a_prefix(spark):
     assert mixing.mix(docs.limit(0), ["source"], {}).count() == 0
 
 
+def test_sources_with_missing_or_repeated_ids_fill_their_budgets(spark):
+    rows = [(k, f"a b c{k} d", "own ids", 1) for k in range(50)] + [(None, f"e f g{k} h", "no ids", 1) for k in range(50)]
+    rows += [(7, f"i j k{k} l", "one id", 1) for k in range(50)] + [(9, "m n o p", "copies", k % 2) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, part_rows int")
+    for target, per_source in ((400, 25), (1000, 62)):
+        got = [tuple(r) for r in mixing.mix(docs, ["source"], {}, target, max_epochs=2).collect()]
+        taken = Counter(r[2] for r in got)
+        assert taken == dict.fromkeys(["own ids", "no ids", "one id", "copies"], per_source)
+        # No row is taken once more than another one before all have been taken as often.
+        times = Counter(got)
+        assert all(times[r] - n * (per_source // 50) in range(n + 1) for r, n in Counter(rows).items())
+
+
+def test_prefix_matches_a_plain_loop(spark):
+    rng = np.random.default_rng(2)
+    rows = [(int(k), " ".join(["w"] * int(n)), f"s{s}") for k, n, s in zip(rng.integers(0, 90, 200), rng.integers(1, 9, 200), rng.integers(0, 3, 200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = {r.source: r.budget for r in mixing.mix_plan(docs, ["source"], {("s0",): 2}, 300, 1).collect()}
+    key = mixing._order_key(mixing._row_key("doc_id", "text"), 7, F.lit(0))
+    expected = Counter()
+    for r in docs.withColumn("key", key).orderBy("key").collect():
+        plan[r.source] -= len(r.text.split())
+        if plan[r.source] < -1e-6:
+            plan[r.source] = -1e9  # the first document that does not fit ends the prefix
+        else:
+            expected[tuple(r)[:3]] += 1
+    assert Counter(map(tuple, mixing.mix(docs, ["source"], {("s0",): 2}, 300, 1).collect())) == expected
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     rng = np.random.default_rng(0)
     sizes = rng.integers(1, 101, 400)

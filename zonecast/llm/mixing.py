@@ -24,8 +24,13 @@ ORDER_RANGES = 4096
 BROADCAST_LEAVES = 100_000
 
 
-def _order_key(id_col: str, seed: int, epoch: Column) -> Column:
-    return F.xxhash64(F.lit(seed), epoch.cast("long"), F.col(id_col))
+def _row_key(id_col: str, text_col: str) -> Column:
+    """The same for rows with equal ids and texts only."""
+    return F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col))
+
+
+def _order_key(row_key: Column, seed: int, epoch: Column) -> Column:
+    return F.xxhash64(F.lit(seed), epoch.cast("long"), row_key)
 
 
 def _weight(path: list[Column], weights: Mapping[tuple[str, ...], float]) -> Column:
@@ -87,36 +92,41 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
 def mix_plan(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float],
              target_tokens: int | None = None, max_epochs: int = 2, seed: int = 7,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per leaf: levels, ``tokens``, ``budget``, ``epochs`` and ``last_key``.
+    """One row per leaf: levels, ``tokens``, ``budget``, ``epochs``, ``last_key``, ``part_key`` and ``part_rows``.
 
     Every document of the leaf is taken ``epochs`` times, and once more if its
-    order key in the next epoch is at most ``last_key`` (null: none is).
+    order key in the next epoch is at most ``last_key`` (null: none is).  Of the
+    repeated rows with ``part_key``, ``part_rows`` are taken once more.
     """
     checkpoint_dir(docs.sparkSession)
     names = [f"level_{k}" for k in range(len(levels))]
     rows = docs.select(*[F.col(c).cast("string").alias(n) for c, n in zip(levels, names)],
-                       F.col(id_col).alias("id"), token_count(F.col(text_col)).alias("tokens")).checkpoint()
+                       _row_key(id_col, text_col).alias("row"), token_count(F.col(text_col)).alias("tokens")).checkpoint()
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")).checkpoint()
     budgets = leaf_budgets(leaves, names, weights, target_tokens, max_epochs).withColumn(
         "epochs", F.coalesce(F.floor((F.col("budget") + 1e-6) / F.nullif("tokens", F.lit(0))), F.lit(0))).withColumn(
         "rest", F.col("budget") + 1e-6 - F.col("epochs") * F.col("tokens")).checkpoint()
 
     ordered = join_leaves(rows.withColumnRenamed("tokens", "own"), budgets, names, names).select(
-        *names, "own", "rest", _order_key("id", seed, F.col("epochs")).alias("key")).withColumn(
+        *names, "own", "rest", _order_key(F.col("row"), seed, F.col("epochs")).alias("key")).withColumn(
         "range", F.shiftright("key", 64 - (ORDER_RANGES.bit_length() - 1)))
     before = Window.partitionBy(*names).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ordered.groupBy(*names, "range", "rest").agg(F.sum("own").alias("sum"), F.max("key").alias("top")).withColumn(
         "before", F.coalesce(F.sum("sum").over(before), F.lit(0))).checkpoint()
     whole = ranges.where(F.col("before") + F.col("sum") <= F.col("rest")).select(*names, F.col("top").alias("key"))
     cut = ranges.where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("sum") > F.col("rest")))
-    within = Window.partitionBy(*names, "range").orderBy("key")  # rows with equal keys go together
-    inside = join_leaves(ordered.drop("rest"), cut.select(*names, "range", "before", "rest"),
-                         [*names, "range"], [*names, "range"]).withColumn(
-        "upto", F.col("before") + F.sum("own").over(within)).where("upto <= rest").select(*names, "key")
-    last = whole.union(inside).groupBy(*names).agg(F.max("key").alias("last_key"))
-    plan = join_leaves(budgets, last, names, names, how="left")
+    # Repeated rows share a key and are added up first.
+    keys = join_leaves(ordered.drop("rest"), cut.select(*names, "range", "before", "rest"), [*names, "range"], [*names, "range"]).groupBy(
+        *names, "range", "key", "before", "rest").agg(F.sum("own").alias("sum"), F.max("own").alias("own"))
+    within = Window.partitionBy(*names, "range").orderBy("key")
+    inside = keys.withColumn("upto", F.col("before") + F.sum("sum").over(within)).checkpoint()
+    last = whole.union(inside.where("upto <= rest").select(*names, "key")).groupBy(*names).agg(F.max("key").alias("last_key"))
+    left = F.floor((F.col("rest") - F.col("upto") + F.col("sum")) / F.nullif("own", F.lit(0))).cast("long")
+    part = inside.where("upto > rest").groupBy(*names).agg(F.min(F.struct("key", left.alias("rows"))).alias("part")).where(
+        "part.rows > 0").select(*names, F.col("part.key").alias("part_key"), F.col("part.rows").alias("part_rows"))
+    plan = join_leaves(join_leaves(budgets, last, names, names, how="left"), part, names, names, how="left")
     return plan.select(*[F.col(n).alias(c) for n, c in zip(names, levels)], "tokens", "budget",
-                       F.col("epochs").cast("long").alias("epochs"), "last_key").checkpoint()
+                       F.col("epochs").cast("long").alias("epochs"), "last_key", "part_key", "part_rows").checkpoint()
 
 
 def join_leaves(rows: DataFrame, leaves: DataFrame, keys: Sequence[str], leaf_keys: Sequence[str],
@@ -140,13 +150,27 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...]
     siblings; a path that isn't listed has weight 1, and weight 0 leaves a node
     out.  A null level value is a node of its own, listed as ``""``.  No leaf
     exceeds its budget, and it stays below it by less than the next document.
-    Texts without a token cost nothing.  Rows with equal ids and texts are taken
-    together.  An empty table gives an empty mix.
+    Texts without a token cost nothing.  Ids may be null or repeated.  Rows that
+    repeat both id and text are told apart by number only; for them the columns must
+    be of types that can be grouped by.  An empty table gives an empty mix.
     """
     plan = mix_plan(docs, levels, weights, target_tokens, max_epochs, seed, id_col, text_col)
-    plan = plan.select(*levels, F.struct("epochs", "last_key").alias("__mix"))
-    times = F.col("__mix.epochs") + F.coalesce(
-        (_order_key(id_col, seed, F.col("__mix.epochs")) <= F.col("__mix.last_key")).cast("long"), F.lit(0))
-    taken = join_leaves(docs, plan, levels, levels).withColumn("__times", times).where("__times > 0")
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    mixed = plan.select(*levels, F.struct("epochs", "last_key", "part_key", "part_rows").alias("__mix"))
+    own = [F.col(f"`{c}`") for c in docs.columns]
+    placed = join_leaves(docs, mixed, levels, levels).withColumn(
+        "__key", _order_key(_row_key(id_col, text_col), seed, F.col("__mix.epochs")))
+    times = F.col("__mix.epochs") + F.coalesce((F.col("__key") <= F.col("__mix.last_key")).cast("long"), F.lit(0))
+    taken = placed.withColumn("__times", times).where("__times > 0").withColumn(
+        "__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*own)
+    if plan.where("part_rows > 0").isEmpty():
+        return taken
+    # Equal rows collapse to one with their number, and each gives some of the rows still wanted.
+    leaf = F.struct(*[F.col(f"`{c}`") for c in levels])
+    alike = placed.where("__key = __mix.part_key").groupBy(
+        F.struct(*own).alias("__row"), leaf.alias("__leaf"), "__key", F.col("__mix.part_rows").alias("__wanted")).agg(
+        F.count("*").alias("__rows"))
+    before = F.coalesce(F.sum("__rows").over(Window.partitionBy("__leaf", "__key").orderBy("__row").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    some = alike.withColumn("__take", F.least(F.col("__rows"), F.col("__wanted") - before)).where("__take > 0").withColumn(
+        "__copy", F.explode(F.sequence(F.lit(1), F.col("__take")))).select("__row.*")
+    return taken.union(some)
