@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import json
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -63,6 +64,36 @@ def test_names_of_layouts_do_not_hide_the_article(name):
     assert extraction.main_text(page) == "Text one. Text two."
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p title=Bob's>One.</p><p>We don't stop.</p></article>", "One. We don't stop."),
+    ('<article><p class="x"">One.</p><p class="y"">Two.</p></article>', "One. Two."),
+    ("<article><a title='a > b' href = \"/c>d\">One</a> two.</article>", "One two."),
+    ("<form id=f><nav>Menu</nav><article><p>One.</p></article><footer>End</footer></form>", "One."),
+    (f"<form><div><p>{'One long text. ' * 9}</p></div></form><div>Menu</div>", ("One long text. " * 9).strip()),
+    ('<article class="post share"><p>One.</p></article>', "One."),
+    ('<div class="content banner"><p>One.</p></div><div class="banner">Buy.</div>', "One."),
+    ('<article class="post ad"><p>Buy.</p></article><article class="comment">No.</article>', ""),
+    (f"<article><p>{'One long text. ' * 9}</p><form>Your name <input></form></article>", ("One long text. " * 9).strip()),
+    ('<article><header><h1>The title</h1></header><p>One.</p></article>', "The title One."),
+])
+def test_articles_survive_odd_markup(page, text):
+    assert extraction.main_text(page) == text
+
+
+def test_neighbours_decide_on_unclear_blocks():
+    # The same short line is kept between paragraphs and dropped between links.
+    paragraph, link = "<p>A sentence that says something.</p>", "<p><a href=/>Elsewhere</a></p>"
+    assert "Short line" in extraction.main_text(paragraph * 3 + "<p>Short line</p>" + paragraph * 3)
+    assert "Short line" not in extraction.main_text(link * 3 + "<p>Short line</p>" + link * 3)
+
+
+def test_long_pages_take_time_in_proportion():
+    page = "".join(f"<p>Short {k}</p><p>{'A longer text that says something. ' * 3}</p>" for k in range(8000))  # 1 MB
+    start = time.monotonic()
+    assert len(extraction.main_text(page)) > 800_000
+    assert time.monotonic() - start < 20
+
+
 def test_odd_pages_through_spark(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<nav>x</nav>",), ("<article>Yes &eacute;</article>",)], "html string")
     assert [r[0] for r in pages.select(extraction.extract_text(F.col("html"))).collect()] == ["", "", "", "Yes é"]

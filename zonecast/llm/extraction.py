@@ -9,6 +9,7 @@ cheapest labelling is a minimum cut, found by a maximum flow.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -16,31 +17,34 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comment, a declaration, or a tag whose quoted attributes may hold ">".
+# A comment, a declaration, or a tag.  A quote opens a value only after "=", and only there may ">" be part of the tag.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.S)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>""", re.S)
 # Elements whose content is no markup and never text of the page.
 _RAW = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "title"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
            "kbd", "label", "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
            "time", "tt", "u", "var", "wbr", "img"}
-_BOILERPLATE = {"head", "nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
+_BOILERPLATE = {"head", "nav", "header", "footer", "aside", "button", "menu", "dialog"}
 _CONTENT = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Names of what is no part of an article, even if the element is also called one.
+_FOREIGN = r"(?:ads?|advert\w*|comments?|cookies?|consent|disqus|sponsor\w*)"
 _UNWANTED = (
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|masthead|"
-    r"menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)")
-_BOILERPLATE_NAMES = re.compile(rf"(?:^|[\s_-]){_UNWANTED}(?:$|[\s_-])", re.I)
-# Containers of the article have names like "fixed-header" too, so only a whole name is certain.
-_BOILERPLATE_CONTAINER = re.compile(rf"(?:^|\s){_UNWANTED}(?:$|\s)", re.I)
+    rf"(?:{_FOREIGN}|banner|breadcrumbs?|footer|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|"
+    r"related|share|sharing|sidebar|signup|social|subscribe|toolbar|widget)")
+_WANTED = r"(?:article|body|content|entry|main|post|story|text)"
+_part = lambda names: re.compile(rf"(?:^|[\s_-]){names}(?:$|[\s_-])", re.I)
+_whole = lambda names: re.compile(rf"(?:^|\s){names}(?:$|\s)", re.I)
+# Containers of the article have names like "fixed-header" too, so only a whole name is strong evidence.
+_FOREIGN_NAME, _UNWANTED_NAME, _WANTED_NAME = _whole(_FOREIGN), _whole(_UNWANTED), _whole(_WANTED)
+_UNWANTED_PART, _WANTED_PART = _part(_UNWANTED), _part(_WANTED)
 # Names that say what else is on the page, not what the element is.
 _LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|hide|no|with|without)[_-]\S+", re.I)
-_CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-# What the place of a block counts for, against neighbours that pull by at most a few units.
-_CERTAIN, _UNLIKELY, _LIKELY, _PULL = 100.0, 6.0, 3.0, 1.0
+# What the place of a block counts for; its neighbours can outweigh a few units.
+_STRONG, _UNLIKELY, _LIKELY, _PULL = 10.0, 6.0, 3.0, 1.0
 
 
 @dataclass
@@ -48,6 +52,7 @@ class _Element:
     name: str
     place: float  # above 0 for content, below for boilerplate
     depth: int
+    form: int = 0  # the outermost form around it, numbered from 1
 
 
 @dataclass
@@ -61,32 +66,37 @@ class _Block:
 
 
 def _place(name: str, attributes: str, above: float) -> float:
-    """Certain boilerplate stays boilerplate inside; a named container speaks for what is in it.
+    """Strong evidence for boilerplate holds for all inside; a named container speaks for what is in it.
 
     A name that only contains a word for boilerplate makes it likely, until an
-    article inside says otherwise.
+    article inside says otherwise.  An article's own header may hold its title, so
+    there the text and its neighbours decide.
     """
-    if above <= -_CERTAIN or name in _BOILERPLATE:
-        return -_CERTAIN
+    if name == "header" and above >= _STRONG:
+        return 0.0
+    if above <= -_STRONG or name in _BOILERPLATE:
+        return -_STRONG
     named = " ".join(x for m in _NAMED.findall(attributes) for x in m if x) if attributes else ""
     if name in {"html", "body"}:
         return above
-    if _BOILERPLATE_CONTAINER.search(named):
-        return -_CERTAIN
+    if _FOREIGN_NAME.search(named):
+        return -_STRONG
     if name in _CONTENT:
-        return _CERTAIN
+        return _STRONG
+    if _UNWANTED_NAME.search(named) and not _WANTED_NAME.search(named):
+        return -_STRONG
     named = _LAYOUT_NAMES.sub("", named)
-    if _BOILERPLATE_NAMES.search(named):
-        return -_UNLIKELY
-    if _CONTENT_NAMES.search(named):
+    if _WANTED_NAME.search(named) or _WANTED_PART.search(named) and not _UNWANTED_PART.search(named):
         return 0.0 if above < 0 else max(above, _LIKELY)
+    if _UNWANTED_PART.search(named):
+        return -_UNLIKELY
     return above
 
 
 def blocks(html: str) -> list[_Block]:
     """The page's text blocks in order, with the element that holds each."""
     stack = [_Element("", 0.0, 0)]
-    found, links, at = [_Block(stack[0])], 0, 0
+    found, links, at, forms = [_Block(stack[0])], 0, 0, 0
 
     def text(upto: int) -> None:
         if upto > at:
@@ -96,8 +106,7 @@ def blocks(html: str) -> list[_Block]:
     while m := _MARKUP.search(html, at):
         text(m.start())
         at = m.end()
-        name = (m[2] or m[5] or "").lower()
-        closing = bool(m[1] or m[4])
+        name, closing = (m[2] or "").lower(), bool(m[1])
         if not name:
             continue
         if name in _RAW and not closing:
@@ -118,12 +127,13 @@ def blocks(html: str) -> list[_Block]:
         else:
             if stack[-1].name == name and name in {"p", "li", "dt", "dd", "option", "tr", "td", "th"}:
                 stack.pop()  # its end tag may be left out
-            place = _place(name, m[3] or m[6] or "", stack[-1].place)
+            place = _place(name, m[3], stack[-1].place)
             if name in _INLINE and place == stack[-1].place:
                 if any(x.name == name for x in stack):  # so that its end tag closes no outer one
-                    stack.append(_Element(name, place, stack[-1].depth))
+                    stack.append(_Element(name, place, stack[-1].depth, stack[-1].form))
                 continue
-            stack.append(_Element(name, place, stack[-1].depth + 1))
+            forms += name == "form"
+            stack.append(_Element(name, place, stack[-1].depth + 1, stack[-1].form or forms * (name == "form")))
             found.append(_Block(stack[-1]))
     text(len(html))
     return [b for b in found if b.parts]
@@ -150,40 +160,73 @@ def minimum_cut(surplus: list[float], edges: dict[tuple[int, int], float]) -> li
                 rest[j] += w if label[k] else -w
                 del near[j][k]
                 open_.append(j)
-    # For the others: push flow from nodes in favour to nodes against, along shortest paths.
-    sources = [k for k, x in enumerate(label) if x is None and rest[k] > 0]
+    open_ = [k for k, x in enumerate(label) if x is None]
+    reached = _after_flow(rest, near, open_)
+    return [k in reached if x is None else x for k, x in enumerate(label)]
+
+
+def _after_flow(rest: list[float], near: list[dict[int, float]], nodes: list[int]) -> dict[int, int]:
+    """Push all flow that fits from nodes above zero to nodes below; return what nodes still above zero reach.
+
+    Each pass measures distances once and then fills all shortest ways, every node
+    going on from the neighbour it tried last.
+    """
+    least = 1e-9
+    ways = {k: list(near[k]) for k in nodes}
     while True:
-        came = dict.fromkeys((k for k in sources if rest[k] > 1e-12), -1)
-        queue, end = list(came), None
+        level = dict.fromkeys((k for k in nodes if rest[k] > least), 0)
+        starts, queue, ends = list(level), list(level), False
         for k in queue:
-            if rest[k] < -1e-12:
-                end = k
-                break
-            for j, w in near[k].items():
-                if w > 1e-12 and j not in came:
-                    came[j] = k
+            ends |= rest[k] < -least
+            for j in ways[k]:
+                if j not in level and near[k][j] > least:
+                    level[j] = level[k] + 1
                     queue.append(j)
-        if end is None:
-            return [k in came if x is None else x for k, x in enumerate(label)]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min([rest[path[-1]], -rest[end], *(near[a][b] for b, a in zip(path, path[1:]))])
-        rest[path[-1]] -= flow
-        rest[end] += flow
-        for b, a in zip(path, path[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
+        if not ends:
+            return level
+        tried = dict.fromkeys(queue, 0)
+        for start in starts:
+            path = [start]
+            while path and rest[start] > least:
+                k = path[-1]
+                if rest[k] < -least:
+                    flow = min([rest[start], -rest[k], *(near[a][b] for a, b in zip(path, path[1:]))])
+                    rest[start] -= flow
+                    rest[k] += flow
+                    for a, b in zip(path, path[1:]):
+                        near[a][b] -= flow
+                        near[b][a] += flow
+                    path = [start]
+                elif tried[k] == len(ways[k]):
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                else:
+                    j = ways[k][tried[k]]
+                    if near[k][j] > least and level.get(j) == level[k] + 1:
+                        path.append(j)
+                    else:
+                        tried[k] += 1
 
 
 def main_text(html: str | None) -> str:
     """The page's main text, its blocks joined by one space; empty if it has none."""
     found = [(b, t) for b in blocks(html or "") if (t := b.text())]
+    inside = Counter()
+    for b, t in found:
+        inside[b.parent.form] += len(t) * (b.parent.place > -_STRONG)
+    # Some sites wrap the whole page in a form; one that holds most of the text is no form of the page.
+    form = {k: k > 0 and 2 * n <= inside.total() for k, n in inside.items()}
     surplus = []
     for b, t in found:
         linked = min(1.0, b.linked / len(t))
-        own = 1.0 if len(t) > 80 or t[-1] in ".!?:;\"'”»。" else -0.5
-        surplus.append(b.parent.place + own - 3 * linked)
+        if len(t) > 80:
+            own = min(4.0, len(t) / 30)
+        elif t[-1] in ".!?:;\"'”»。":
+            own = 1.0
+        else:
+            own = 0.5 if b.parent.name in _HEADINGS else -0.5
+        surplus.append((-_STRONG if form[b.parent.form] else b.parent.place) + own - 3 * linked)
     edges: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
     for k, (b, _) in enumerate(found):
