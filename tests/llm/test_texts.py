@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from zonecast.llm import chat, extraction, language, licenses, warc
+from zonecast.llm import chat, extraction, language, licenses, queries, warc
 
 
 def test_archives_round_trip(spark, scratch):
@@ -37,6 +37,17 @@ def test_archives_round_trip(spark, scratch):
     assert warc.write_archives(pages.limit(0), f"{scratch}/none").count() == 0
 
 
+def test_archived_pages_are_described_once_each(spark, scratch):
+    long, other = "<p>été</p>" * 500, "x" * 1000
+    rows = [(1, "a", long), (2, "b", long), (2, "c", other), (3, "d", other), (4, "e", None), (5, "f", "s"), (6, "g", "s"), (None, "h", other)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = sorted(map(tuple, queries.archive_pages(spark, scratch).collect()), key=str)
+    raw = lambda h: (len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest())
+    first = {1: 2, (2, "c"): 3, None: 3}
+    expected = [(i, *raw(h), *(("revisit", r) if (r := first.get((i, u), first.get(i))) else ("response", None))) for i, u, h in rows]
+    assert got == sorted(expected, key=str)
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style><script>var a="</p>x";</script></head><body>
 <header>Site <a href=/>home</a></header><nav><ul><li><a href="/a>b">Menu</a></ul></nav><div class="cookie-notice">We use cookies.</div>
 <div id="main"><h1>A &amp; B</h1><p>First <b>bo</b>ld&nbsp; line.<p>Second<br>line &lt;3.</p><table><tr><td>Cell one.<td>Cell two.</table>
@@ -266,9 +277,32 @@ def test_chat_items(spark):
         (1, 1, '{"content":"Weather?","role":"user","type":"message"}', []),
         (1, 2, '{"arguments":{"city":"Rome","days":2},"call_id":"b","name":"weather","type":"function_call"}', []),
         (1, 3, '{"arguments":{"days":"x","z":1},"call_id":"a","name":"weather","type":"function_call"}',
-         ["no answer", "missing city", "type days", "unknown z"]),
+         ["no answer", "missing city", "type days"]),
         (1, 4, '{"call_id":"b","output":"sunny","type":"function_call_output"}', []),
         (1, 5, '{"content":"And?","role":"user","type":"message"}', [])]
     assert sorted(x[3] for x in got[5:]) == [["no answer", "unknown tool", "arguments are no object"], ["no call"]]
     assert "Python" not in chat.format_conversations(turns, tools)._jdf.queryExecution().toString()
     assert chat.format_conversations(turns.limit(0), tools.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("rules, arguments, errors", [
+    ({"properties": {"a": {"type": "string"}}}, {"a": "x", "b": 1}, []),
+    ({"properties": {"a": {"type": "string"}}, "additionalProperties": True}, {"b": 1}, []),
+    ({"properties": {"a": {"type": "string"}}, "additionalProperties": False}, {"a": "x", "b": 1}, ["unknown b"]),
+    ({"properties": {"a": {"type": "integer"}}}, {"a": 2.0}, []),
+    ({"properties": {"a": {"type": "integer"}}}, {"a": 2.5}, ["type a"]),
+    ({"properties": {"a": {"type": "integer"}}}, {"a": "2"}, ["type a"]),
+    ({"properties": {"a": {"type": ["string", "null"]}}}, {"a": None}, []),
+    ({"properties": {"a": {"type": ["string", "null"]}}}, {"a": 1}, ["type a"]),
+    ({"properties": {"a": {"enum": ["x", 2, None]}}}, {"a": 2.0}, []),
+    ({"properties": {"a": {"enum": ["x", 2]}, "b": {"enum": ["2"]}}}, {"a": "y", "b": 2}, ["value a", "value b"]),
+    ({"properties": {"a": {"minimum": 1, "maximum": 3}}}, {"a": 3}, []),
+    ({"properties": {"a": {"minimum": 1}, "b": {"maximum": 3}, "c": {"exclusiveMinimum": 1}}}, {"a": 0.5, "b": 4, "c": 1},
+     ["limit a", "limit b", "limit c"]),
+    ({"properties": {"a": {"type": "array"}, "b": {"type": "object"}, "c": {"type": "boolean"}}}, {"a": [1], "b": {}, "c": 0}, ["type c"]),
+    ({"required": ["a", "b"]}, {"a": None}, ["missing b"]),
+    ({}, {"a": 1}, []),
+])
+def test_arguments_under_a_schema(spark, rules, arguments, errors):
+    row = spark.createDataFrame([(json.dumps(arguments), json.dumps(rules))], "arguments string, rules string")
+    assert row.select(chat.argument_errors(F.col("arguments"), F.from_json("rules", chat.SCHEMA))).first()[0] == errors

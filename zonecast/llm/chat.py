@@ -14,28 +14,55 @@ JSON_TYPES = {
     "string": "STRING", "integer": "BIGINT", "number": "(BIGINT|DOUBLE|DECIMAL.*)", "boolean": "BOOLEAN",
     "array": "ARRAY.*", "object": "OBJECT.*", "null": "VOID",
 }
-SCHEMA = "properties map<string, struct<type: string>>, required array<string>"
+RULES = ("struct<type: string, enum: string, minimum: double, maximum: double, exclusiveMinimum: double, "
+         "exclusiveMaximum: double>")
+SCHEMA = f"properties map<string, {RULES}>, required array<string>, additionalProperties string"
+
+
+def _plain(value: Column) -> Column:
+    """JSON text in which whole numbers are written without a fraction, so that 2.0 equals 2."""
+    return F.regexp_replace(F.to_json(value), r"^(-?\d+)\.0+$", "$1")
 
 
 def argument_errors(arguments: Column, schema: Column) -> Column:
     """What is wrong with a call's arguments under a JSON schema, in alphabetical order.
 
-    Checked are the properties' ``type`` and the ``required`` list.  Names that the
-    schema doesn't list are reported.  ``schema`` is a struct of type ``SCHEMA``.
+    Checked are the ``required`` list and, for each listed property, ``type`` (one or
+    several), ``enum`` and the limits of numbers.  Any number without a fraction is an
+    integer.  Names that the schema doesn't list are only wrong if
+    ``additionalProperties`` is false.  ``schema`` is a struct of type ``SCHEMA``.
     """
-    given = F.from_json(arguments, "map<string, string>")
-    kinds = F.expr("transform_values(from_json(__arguments, 'map<string, variant>'), (k, v) -> schema_of_variant(v))")
+    given = F.from_json(arguments, "map<string, variant>")
+    rules = F.coalesce(schema["properties"], F.from_json(F.lit("{}"), f"map<string, {RULES}>"))
     pattern = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
-    listed = F.coalesce(schema["properties"], F.from_json(F.lit("{}"), "map<string, struct<type: string>>"))
-    missing = F.transform(
-        F.array_except(F.coalesce(schema["required"], F.array().cast("array<string>")), F.map_keys(given)),
-        lambda k: F.concat(F.lit("missing "), k))
-    unknown = F.transform(F.array_except(F.map_keys(given), F.map_keys(listed)), lambda k: F.concat(F.lit("unknown "), k))
-    wrong = F.transform(
-        F.filter(F.map_keys(kinds), lambda k: ~F.coalesce(
-            F.rlike(kinds[k], F.concat(F.lit("^"), pattern[listed[k]["type"]], F.lit("$"))), F.lit(True))),
-        lambda k: F.concat(F.lit("type "), k))
-    return F.array_sort(F.concat(missing, unknown, wrong))
+    none = F.array().cast("array<string>")
+    kind = lambda k: F.schema_of_variant(given[k])
+    number = lambda k: F.when(F.rlike(kind(k), F.lit("^(BIGINT|DOUBLE|DECIMAL)")), F.try_variant_get(given[k], "$", "double"))
+    rule = lambda k, name: rules[k][name]
+
+    def fits_type(k: Column) -> Column:
+        named = rule(k, "type")
+        types = F.when(named.startswith("["), F.from_json(named, "array<string>")).otherwise(F.array(named))
+        return F.exists(types, lambda t: F.coalesce(F.rlike(kind(k), F.concat(F.lit("^"), pattern[t], F.lit("$"))), F.lit(True))
+                        | ((t == "integer") & F.coalesce(number(k) == F.floor(number(k)), F.lit(False))))
+
+    def fits_enum(k: Column) -> Column:
+        return F.array_contains(F.transform(F.from_json(rule(k, "enum"), "array<variant>"), _plain), _plain(given[k]))
+
+    def fits_limits(k: Column) -> Column:
+        x = number(k)
+        return (F.coalesce(x >= rule(k, "minimum"), F.lit(True)) & F.coalesce(x <= rule(k, "maximum"), F.lit(True))
+                & F.coalesce(x > rule(k, "exclusiveMinimum"), F.lit(True)) & F.coalesce(x < rule(k, "exclusiveMaximum"), F.lit(True)))
+
+    listed = F.array_intersect(F.map_keys(given), F.map_keys(rules))
+    wrong = lambda label, names, fits: F.transform(
+        F.filter(names, lambda k: ~F.coalesce(fits(k), F.lit(True))), lambda k: F.concat(F.lit(f"{label} "), k))
+    missing = F.array_except(F.coalesce(schema["required"], none), F.map_keys(given))
+    unlisted = F.when(F.lower(schema["additionalProperties"]) == "false", F.array_except(F.map_keys(given), F.map_keys(rules)))
+    never = lambda k: F.lit(False)
+    return F.array_sort(F.concat(
+        wrong("missing", missing, never), wrong("unknown", F.coalesce(unlisted, none), never), wrong("type", listed, fits_type),
+        wrong("value", listed, fits_enum), wrong("limit", listed, fits_limits)))
 
 
 def format_conversations(turns: DataFrame, tools: DataFrame) -> DataFrame:

@@ -34,13 +34,13 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     index = warc.write_archives(_table(spark, data_dir, "pages"), root)
     stored = warc.read_records(index, root).select(
         "id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("bytes"),
-        F.sha1("payload").alias("digest")).checkpoint()
-    whole = stored.where("record_type = 'response'").select(
-        F.col("id").alias("refers_to"), F.col("bytes").alias("first_bytes"), F.col("digest").alias("first_digest"))
-    again = stored.where("record_type = 'revisit'").drop("bytes", "digest").join(whole.distinct(), "refers_to", "left")
+        F.coalesce(F.sha1("payload"), "digest").alias("digest")).checkpoint()
+    # A revisit has the payload of the response with its digest, whatever their ids are.
+    whole = stored.where("record_type = 'response'").groupBy("digest").agg(F.max("bytes").alias("whole_bytes"))
+    again = stored.where("record_type = 'revisit'").join(whole, "digest", "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return stored.where("record_type = 'response'").select("id", "bytes", "digest", "record_type", "refers_to").union(
-        again.select("id", "first_bytes", "first_digest", "record_type", "refers_to")).toDF(*columns)
+        again.select("id", "whole_bytes", "digest", "record_type", "refers_to")).toDF(*columns)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 ARCHIVE_BYTES = 1 << 30  # a task begins another archive beyond this size
 READ_BYTES = 8 << 20  # most that is read at once, longer records aside
 READ_GAP = 64 << 10  # unwanted bytes that are read over rather than skipped by a new request
-SPLIT_BYTES = 64 << 20  # archives are read in parallel in stretches of this size
+SPLIT_BYTES = 16 << 20  # archives are read in parallel in stretches of this size
 INDEX = ("archive string, offset long, length long, id long, url string, digest string, record_type string, "
          "refers_to long")
 
@@ -123,24 +123,26 @@ def _page(urn: str | None) -> int | None:
 
 
 def parse_record(member: bytes) -> tuple:
-    """``id, url, record_type, refers_to, payload`` of one gzip member; a revisit has no payload."""
+    """``id, url, record_type, refers_to, digest, payload`` of one gzip member; a revisit has no payload."""
     raw = zlib.decompress(member, wbits=31)
     head, _, rest = raw.partition(b"\r\n\r\n")
     head = head.decode()
     kind = _field(head, "WARC-Type")
     block = rest[: int(_field(head, "Content-Length"))]
     return (_page(_field(head, "WARC-Record-ID")), _field(head, "WARC-Target-URI"), kind,
-            _page(_field(head, "WARC-Refers-To")), None if kind == "revisit" else block.partition(b"\r\n\r\n")[2])
+            _page(_field(head, "WARC-Refers-To")), _field(head, "WARC-Payload-Digest").removeprefix("sha1:"), None if kind == "revisit" else block.partition(b"\r\n\r\n")[2])
 
 
 def read_records(index: DataFrame, root: str) -> DataFrame:
-    """``id, url, record_type, refers_to, payload`` of the records listed in ``index``.
+    """``id, url, record_type, refers_to, digest, payload`` of the records listed in ``index``.
 
     Any subset of the index will do.  Entries are sorted by place, and those that
-    lie close together are fetched in one read.
+    lie close together are fetched in one read.  The number of tasks follows the
+    records' bytes.  A revisit has the digest of the payload it stands for.
     """
     stretch = F.floor(F.col("offset") / SPLIT_BYTES)
-    places = index.select("archive", "offset", "length").repartition("archive", stretch).sortWithinPartitions(
+    tasks = max(1, -(-(index.agg(F.sum("length")).first()[0] or 0) // SPLIT_BYTES))
+    places = index.select("archive", "offset", "length").repartition(tasks, "archive", stretch).sortWithinPartitions(
         "archive", "offset")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,8 +159,8 @@ def read_records(index: DataFrame, root: str) -> DataFrame:
                             hi += 1
                         data = f.read_at(int(end[hi - 1] - at[lo]), int(at[lo]))
                         found = [parse_record(data[a - at[lo]: e - at[lo]]) for a, e in zip(at[lo:hi], end[lo:hi])]
-                        yield pd.DataFrame(found, columns=["id", "url", "record_type", "refers_to", "payload"]).astype(
+                        yield pd.DataFrame(found, columns=["id", "url", "record_type", "refers_to", "digest", "payload"]).astype(
                             {"id": "Int64", "refers_to": "Int64"})
                         lo = hi
 
-    return places.mapInPandas(read, "id long, url string, record_type string, refers_to long, payload binary")
+    return places.mapInPandas(read, "id long, url string, record_type string, refers_to long, digest string, payload binary")
