@@ -214,6 +214,20 @@ def test_license_notices(spark):
         (1, 1): ("Apache", "2.0", []), (1, 2): ("GPL", "3", ["-license", "+licence"]), (None, 0): ("MIT", None, [])}
 
 
+def test_only_templates_that_save_bytes_are_compared(monkeypatch):
+    text = "Released under the MIT License. " + licenses._GNU_HEADER.format(
+        work="program", license="Affero General Public License").format(version=3)
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.2)
+    assert [x[3] for x in scanner.scan(text)] == ["MIT", "AGPL"]
+    compared = []
+    compare = scanner._compare
+    monkeypatch.setattr(scanner, "_compare", lambda found, t: compared.append(t.license) or compare(found, t))
+    scanner.scan(text)
+    assert compared[0] == "AGPL" and not {"GPL", "LGPL"} & set(compared)  # their words are taken by the better template
+    monkeypatch.setattr(scanner, "plain", type("Flat", (), {"compress": lambda self, raw: b"x"})())
+    assert scanner.scan(text) == []
+
+
 def test_license_notices_in_long_and_wrapped_lines():
     scan = licenses.Scanner(licenses.TEMPLATES, 0.2).scan
     prose = " ".join(f"word{chr(97 + k % 26)} under the" for k in range(3000))
@@ -248,6 +262,17 @@ the Free Software Foundation, either version 3 of the License, or
    you may not use this file except in compliance with the License."""),
     ("BSD", None, """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:"""),
+    ("MIT", None, "SPDX-License-Identifier: MIT"),
+    ("MIT", None, "The MIT License (MIT)"),
+    ("Apache", "2.0", "License: Apache-2.0"),
+    ("BSD", "3", "// SPDX-License-Identifier: BSD-3-Clause"),
+    ("GPL", "2.0", "/* SPDX-License-Identifier: GPL-2.0 */"),
+    ("ISC", None, """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("Unlicense", None, "This is free and unencumbered software released into the public domain."),
+    ("EPL", "2.0", """ * This program and the accompanying materials are made available under the
+ * terms of the Eclipse Public License 2.0 which is available at"""),
     ("CC-BY-NC-SA", "4.0", """This work is licensed under a Creative Commons
 Attribution-NonCommercial-ShareAlike 4.0 International License."""),
 ])

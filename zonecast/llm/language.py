@@ -100,7 +100,7 @@ class LanguageModel:
     def cross_entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character for each text and language, and the number of characters scored."""
         total, count = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), dtype=np.int64)
-        room, pad = max(1 << 14, (1 << 20) // max(1, len(self.langs))), np.full(self.order - 2, GAP, dtype=np.uint32)
+        room, pad = max(1 << 14, (1 << 18) // max(1, len(self.langs))), np.full(self.order - 2, GAP, dtype=np.uint32)
 
         def flush(parts: list[tuple[int, np.ndarray]]) -> None:
             runs = [runs_of(letters, self.order) for _, letters in parts]

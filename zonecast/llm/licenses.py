@@ -1,10 +1,11 @@
 """Find licence notices in documents by conditional compression.
 
 A text is read as a row of words, so line breaks and comment marks do not matter.
-Stretches little longer than a licence template that hold most of its words are
-compared with it word by word.  Every notice confirmed is compressed once on its
-own and once with the template as a raw dictionary; where notices overlap, the
-one whose template saves most is reported.
+Blocks of it that hold most words of a licence template are compressed once on
+their own and once with the template as a raw dictionary.  The pair of block and
+template that saves most comes first: the block is compared with the template word
+by word, and a notice confirmed there is closed to all templates that save less.
+Where a template saves nothing, nothing is compared.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ _GNU_HEADER = (
     "published by the Free Software Foundation, either version {{version}} of the License, or (at your option) any "
     "later version.")
 _CC_HEADER = "This work is licensed under a Creative Commons {terms} {{version}} International License."
+# Short names that follow "SPDX-License-Identifier:" or "License:".
+_TAGS = {"AGPL": "AGPL-{version}", "Apache": "Apache-{version}", "BSD": "BSD-{version}-Clause", "EPL": "EPL-{version}",
+         "GPL": "GPL-{version}", "ISC": "ISC", "LGPL": "LGPL-{version}", "MIT": "MIT", "MPL": "MPL-{version}",
+         "Unlicense": "Unlicense"}
 # Usual notices of common licences, in one or more wordings; {version} stands for any version number.
-TEMPLATES = {
+_NOTICES = {
     "AGPL": _GNU_HEADER.format(work="program", license="Affero General Public License"),
     "Apache": "Licensed under the Apache License, Version {version}.",
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -37,15 +42,30 @@ TEMPLATES = {
     "CC-BY-NC-SA": _CC_HEADER.format(terms="Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND": _CC_HEADER.format(terms="Attribution-NoDerivatives"),
     "CC-BY-SA": ("Licensed under CC BY-SA {version}.", _CC_HEADER.format(terms="Attribution-ShareAlike")),
+    "EPL": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+           "{version}",
     "GPL": ("This work is licensed under the GNU General Public License, version {version}.",
             _GNU_HEADER.format(work="program", license="General Public License")),
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "LGPL": ("This library is licensed under the GNU Lesser General Public License, version {version}.",
              _GNU_HEADER.format(work="library", license="Lesser General Public License")),
-    "MIT": "Released under the MIT License.",
+    "MIT": ("Released under the MIT License.", "The MIT License (MIT)"),
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                 "associated documentation files (the \"Software\"), to deal in the Software without restriction",
     "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
+
+
+def _with_tags(name: str, wordings: str | tuple[str, ...]) -> str | tuple[str, ...]:
+    if name not in _TAGS:
+        return wordings
+    own = (wordings,) if isinstance(wordings, str) else wordings
+    return (*own, *(f"{label}: {_TAGS[name]}" for label in ("SPDX-License-Identifier", "License")))
+
+
+TEMPLATES = {name: _with_tags(name, wordings) for name, wordings in _NOTICES.items()}
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+(?:-[^\W\d_]+)*")
 
 
@@ -73,7 +93,6 @@ class _Notice:
     license: str
     version: str | None
     changes: list[str]
-    gain: int
     saving: float
 
 
@@ -94,15 +113,22 @@ class Scanner:
         """``line, start, length, license, version, saving, changes`` of each notice, in order."""
         words = _words(text)
         present = set(words)
-        found = [n for t in self.known for lo, hi in self._stretches(words, present, t)
-                 for n in self._notices(words, lo, hi, t)]
-        if not found:
-            return []
+        ranked = []
+        for k, t in enumerate(self.known):
+            for lo, hi in self._stretches(words, present, t):
+                for block in self._blocks(lo, hi, len(t.words) + t.most):
+                    if (gain := self._saved(words[block[0]:block[1]], t)[0]) > 0:
+                        ranked.append((-gain, k, block))
         taken, kept = bytearray(len(words)), []
-        for n in sorted(found, key=lambda n: (-n.gain, len(n.changes), n.first)):
-            if 1 not in taken[n.first:n.end]:
-                taken[n.first:n.end] = b"\1" * (n.end - n.first)
-                kept.append(n)
+        for _, k, (lo, hi, core, core_end) in sorted(ranked):
+            t = self.known[k]
+            for a, b in self._free(taken, lo, hi, len(t.words) - t.most):
+                for n in self._notices(words, a, b, t):
+                    if core <= n.first < core_end:
+                        taken[n.first:n.end] = b"\1" * (n.end - n.first)
+                        kept.append(n)
+        if not kept:
+            return []
         at = [m.span() for m in _WORD.finditer(text)]
         rows, line, upto = [], 0, 0
         for n in sorted(kept, key=lambda n: n.first):
@@ -111,6 +137,32 @@ class Scanner:
             rows.append((line, start, at[n.end - 1][1] - start, n.license, n.version, n.saving, n.changes))
         return rows
 
+    def _saved(self, words: list[str], t: _Template) -> tuple[int, float]:
+        """The bytes that the template saves when the words are compressed, and their share."""
+        raw = " ".join(words).encode("utf-8", "replace")
+        alone = len(self.plain.compress(raw))
+        gain = alone - len(t.compressor.compress(raw))
+        return gain, gain / alone
+
+    @staticmethod
+    def _blocks(lo: int, hi: int, width: int) -> Iterator[tuple[int, int, int, int]]:
+        """Overlapping blocks of a stretch, each with the part of it in which its notices begin.
+
+        A notice is whole in the block that it belongs to; a part of one at a block's edge is left to the next.
+        """
+        core = lo
+        while core < hi:
+            last = hi - core <= 3 * width
+            core_end = hi if last else core + 2 * width
+            yield max(lo, core - width), hi if last else core_end + width, core, core_end
+            core = core_end
+
+    @staticmethod
+    def _free(taken: bytearray, lo: int, hi: int, least: int) -> list[tuple[int, int]]:
+        """The runs of at least ``least`` words between those taken."""
+        edges = [lo - 1, *(k for k in range(lo, hi) if taken[k]), hi]
+        return [(a + 1, b) for a, b in zip(edges, edges[1:]) if b - a > least]
+
     @staticmethod
     def _stretches(words: list[str], present: set[str], t: _Template) -> list[tuple[int, int]]:
         """Where the text holds enough of the template's words close together; no notice lies elsewhere."""
@@ -139,10 +191,7 @@ class Scanner:
                 continue
             end = min(range(first, min(first + t.most, len(block)) + 1), key=costs.__getitem__)
             start, changes, version = self._changes(block, t, rows, end)
-            raw = " ".join(block[start:end]).encode("utf-8", "replace")
-            alone = len(self.plain.compress(raw))
-            gain = alone - len(t.compressor.compress(raw))
-            yield _Notice(lo + start, lo + end, t.license, version, changes, gain, gain / alone)
+            yield _Notice(lo + start, lo + end, t.license, version, changes, self._saved(block[start:end], t)[1])
             lo += end
 
     @staticmethod
