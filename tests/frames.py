@@ -8,7 +8,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("trip_records", "taxi_zones", "demand_store")
+TABLES = ("trip_records", "taxi_zones", "demand_store", "demand_forecasts")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

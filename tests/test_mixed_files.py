@@ -24,6 +24,11 @@ def test_layouts_give_one_table(spark, scratch):
     write(f"{scratch}/c.parquet", PULocationID=pa.array([7], pa.int64()), unknown=["x"],
           tpep_pickup_datetime=pa.array([PICKUP + dt.timedelta(hours=5)], pa.timestamp("us", "UTC")))
     write(f"{scratch}/d.parquet", tpep_pickup_datetime=pa.array([-1], pa.timestamp("ns")))
+    instant = nanoseconds + 5 * 3600 * 10**9
+    write(f"{scratch}/e.parquet", tpep_pickup_datetime=pa.array([instant], pa.timestamp("ns", "UTC")),
+          ingested_at=pa.array([instant], pa.timestamp("ns", "UTC")))
+    write(f"{scratch}/f.parquet", tpep_pickup_datetime=pa.array([nanoseconds], pa.timestamp("ns")),
+          ingested_at=pa.array([nanoseconds], pa.timestamp("ns")))
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
@@ -32,8 +37,10 @@ def test_layouts_give_one_table(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert dict(got.dtypes) == TRIP_COLUMNS and got.columns == list(TRIP_COLUMNS)
-    assert sorted(r.tpep_pickup_datetime for r in rows) == [dt.datetime(1969, 12, 31, 23, 59, 59, 999999)] + [PICKUP] * 3
-    assert sorted(r.Airport_fee or 0 for r in rows) == [0, 0, 0, 1.25]
+    assert sorted(r.tpep_pickup_datetime for r in rows) == [dt.datetime(1969, 12, 31, 23, 59, 59, 999999)] + [PICKUP] * 5
+    landed = {r[0] for r in got.where("ingested_at is not null").selectExpr("unix_seconds(ingested_at)").collect()}
+    assert landed == {instant // 10**9}
+    assert sorted(r.Airport_fee or 0 for r in rows) == [0, 0, 0, 0, 0, 1.25]
     assert {r.PULocationID for r in rows} == {7} and all(r.fare_amount != r.fare_amount for r in rows)
 
 

@@ -15,6 +15,7 @@ CORE = ["clean_trips", "hourly_demand", "build_feature_table", "split_cutoffs",
         "dedup_trip_records", "compact_demand_store", "upsert_hourly_demand",
         "reconcile_demand_store", "top_pickup_zones", "demand_rollup", "net_flow_by_zone_hour",
         "point_in_time_features", "continue_feature_table", "trips_under_way_per_hour",
+        "store_as_known_at",
         "trip_duration_stats", "data_freshness_report", "preview_trips", "zone_coverage_gaps"]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.config import COUNT, HOUR, ZONE
@@ -67,3 +67,21 @@ def reconcile_demand_store(store: DataFrame, fresh: DataFrame,
     return (joined.withColumn("status", status)
             .filter(F.col("status").isNotNull())
             .select(ZONE, HOUR, "store_count", "fresh_count", "status"))
+
+
+def store_as_known_at(asked: DataFrame, store: DataFrame, at: str) -> DataFrame:
+    """``asked`` with each zone-hour's count as the store had it at the instant in column ``at``.
+
+    Adds ``known_count`` and ``known_since``, when that version was written; both are
+    NULL if there was none yet.  Versions and questions of a key are put in order
+    together, so each key is read once, however many versions and questions it has.
+    """
+    questions = asked.select(F.col(ZONE).cast("int").alias("__zone"), F.col(HOUR).alias("__hour"), F.col(at).alias("__at"),
+                             F.lit(1).alias("__asks"), F.struct(*asked.columns).alias("__asked"))
+    versions = store.select(F.col(ZONE).cast("int").alias("__zone"), F.col(HOUR).alias("__hour"), F.col("updated_at").alias("__at"),
+                            F.lit(0).alias("__asks"), F.struct(F.col(COUNT).alias("n"), F.col("updated_at").alias("since")).alias("__version"))
+    # A version written at the very instant of a question is known.
+    so_far = Window.partitionBy("__zone", "__hour").orderBy("__at", "__asks").rowsBetween(Window.unboundedPreceding, 0)
+    both = questions.unionByName(versions, allowMissingColumns=True)
+    return both.withColumn("__known", F.last("__version", ignorenulls=True).over(so_far)).filter("__asks = 1").select(
+        "__asked.*", F.col("__known.n").alias("known_count"), F.col("__known.since").alias("known_since"))

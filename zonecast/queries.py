@@ -241,6 +241,13 @@ def reconcile_demand_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.reconcile_demand_store(_store(spark, data_dir), _hourly(trips), start, end)
 
 
+def store_as_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored forecast, the demand a week earlier as the store knew it when the forecast was issued."""
+    forecasts = spark.read.parquet(f"{data_dir}/demand_forecasts.parquet")
+    asked = forecasts.select(ZONE, F.timestamp_add("DAY", F.lit(-7), F.col(HOUR)).alias(HOUR), "issued_at")
+    return store.store_as_known_at(asked, _store(spark, data_dir), "issued_at")
+
+
 # -------------------------------------------------------------- analytics
 
 

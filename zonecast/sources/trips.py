@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
+from pyarrow import fs
+from pyarrow import parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,14 +75,46 @@ def read_trips(spark: SparkSession, path: str, check: bool = True, time_zone: st
     return df
 
 
-def _conformed(column: Column, held: T.DataType, wanted: str, utc_offset_hours: int) -> Column:
-    """A file's column in the type of the trip table; whole numbers stand for nanoseconds in times."""
+def _layouts(spark: SparkSession, files: list[str]) -> list[tuple[list[str], list[str], list[str]]]:
+    """Files with equal schemas, their columns, and those columns that hold instants in nanoseconds.
+
+    Tasks read the files' footers; one row for each file comes back.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column(0).to_pylist():
+                store, name = fs.FileSystem.from_uri(path)
+                with store.open_input_file(name) as f:
+                    schema = pq.read_schema(f).remove_metadata()
+                found.append({"path": path, "layout": schema.to_string(), "columns": schema.names, "instants": [
+                    c.name for c in schema if pa.types.is_timestamp(c.type) and c.type.unit == "ns" and c.type.tz]})
+            yield pa.RecordBatch.from_pylist(found, pa.schema({
+                "path": pa.string(), "layout": pa.string(), "columns": pa.list_(pa.string()), "instants": pa.list_(pa.string())}))
+
+    rows = spark.createDataFrame([(f,) for f in files], "path string").mapInArrow(
+        read, "path string, layout string, columns array<string>, instants array<string>").collect()
+    by_layout: dict[str, tuple[list[str], list[str], list[str]]] = {}
+    for r in sorted(rows):
+        by_layout.setdefault(r.layout, ([], r["columns"], r.instants))[0].append(r.path)
+    return list(by_layout.values())
+
+
+def _conformed(column: Column, held: T.DataType, wanted: str, utc_offset_hours: int, instant: bool = False) -> Column:
+    """A file's column in the type of the trip table.
+
+    Whole numbers stand for nanoseconds in times, of the wall clock or since 1970 in
+    UTC if they are an ``instant``.
+    """
     if not wanted.startswith("timestamp") or held.typeName() == wanted:
         return column.cast(wanted)
     if isinstance(held, T.TimestampNTZType):
         return wall_to_instant(column, utc_offset_hours)
     if isinstance(held, T.LongType):
         micros = F.call_function("div", column, F.lit(1000)) - (column % 1000 < 0).cast("long")
+        to_wall = wanted == "timestamp_ntz"
+        if instant == to_wall:
+            micros += F.lit((utc_offset_hours if to_wall else -utc_offset_hours) * 3_600_000_000)
     elif isinstance(held, T.TimestampType):
         micros = F.unix_micros(column) + F.lit(utc_offset_hours * 3_600_000_000)
     else:
@@ -96,29 +131,24 @@ def read_mixed_trips(spark: SparkSession, paths: Iterable[str], utc_offset_hours
     instants, which are read at ``utc_offset_hours``.  Every row is kept.  Raises
     ``SchemaError`` naming the file if one lacks a column the demand job needs.
 
-    The driver reads each file's schema, one after another; files of one layout
-    are then scanned together.
+    Files of one layout are scanned together.
     """
+    files = [f for p in paths for f in parquet_files(spark, p)]
+    if not files:
+        raise FileNotFoundError("no trip files found")
     # In a session of its own, so that the setting changes no other read.
     reader = spark.newSession()
     reader.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    layouts: dict[str, list[str]] = {}
-    for path in (f for p in paths for f in parquet_files(spark, p)):
-        schema = reader.read.parquet(path).schema
-        held = {name.lower() for name in schema.names}
-        missing = [name for name, *_ in REQUIRED_TRIP_COLUMNS if name.lower() not in held]
-        if missing:
-            raise SchemaError(f"trip file {path} lacks {', '.join(missing)}")
-        layouts.setdefault(schema.json(), []).append(path)
-    if not layouts:
-        raise FileNotFoundError("no trip files found")
-
     tables = []
-    for files in layouts.values():
+    for files, columns, instants in _layouts(spark, files):
+        missing = [name for name, *_ in REQUIRED_TRIP_COLUMNS if name.lower() not in {c.lower() for c in columns}]
+        if missing:
+            raise SchemaError(f"trip file {files[0]} lacks {', '.join(missing)}")
         df = reader.read.parquet(*files)
         held = {f.name.lower(): f for f in df.schema.fields}
         tables.append(df.select(*[
-            (_conformed(F.col(f"`{held[name.lower()].name}`"), held[name.lower()].dataType, kind, utc_offset_hours)
+            (_conformed(F.col(f"`{held[name.lower()].name}`"), held[name.lower()].dataType, kind, utc_offset_hours,
+                        held[name.lower()].name in instants)
              if name.lower() in held else F.lit(None).cast(kind)).alias(name)
             for name, kind in TRIP_COLUMNS.items()]))
     return reduce(DataFrame.union, tables)
