@@ -3,7 +3,8 @@
 A text longer than a sequence is cut into full sequences and a remainder.  The
 remainders are packed from the longest down, each into the fullest sequence that
 still has room for it and holds no other text of its source or of its group of
-duplicates.
+duplicates.  A large table is dealt out to shards at random, and the search for the
+fullest sequence stays within a shard; every text is packed all the same.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from zonecast.llm.minhash import near_copies
 from zonecast.llm.tokens import token_count, tokens
 from zonecast.session import checkpoint_dir
 
-# Texts packed together in one task.
+# Texts packed together in one task.  Twice as many save about one sequence in a hundred.
 SHARD_TEXTS = 16_000
 # A source or group with more than this share of a shard gets an index of the bins without it.
 COMMON_SHARE = 0.02
