@@ -70,6 +70,23 @@ def test_updates_leave_other_rows_alone(spark, scratch):
     assert spark.read.parquet(f"{scratch}/table").filter("zone = 1").count() == 1
 
 
+def test_compact_updates_leave_less_to_read(spark, scratch):
+    path = f"{scratch}/table"
+    write = jobs.updates_writer(path)
+    rows = lambda *r: spark.createDataFrame(r, "zone int, n long")
+    current = lambda: sorted(map(tuple, jobs.read_latest(spark, path, ["zone"]).collect()))
+    for k in range(4):
+        write(rows((1, k), (k + 2, 7)), k)
+    before = current()
+    for _ in range(2):  # a second time changes nothing
+        jobs.compact_updates(spark, path, ["zone"])
+        assert current() == before == [(1, 3), (2, 7), (3, 7), (4, 7), (5, 7)]
+    assert jobs._current_updates(spark, path).count() == 6  # four keys and the last batch
+    write(rows((1, 3), (5, 7)), 3)  # the last batch is replayed after a stop
+    write(rows((2, 8)), 4)
+    assert current() == [(1, 3), (2, 8), (3, 7), (4, 7), (5, 7)]
+
+
 def test_features_follow_closing_hours_however_the_feed_is_cut(spark, trip, scratch):
     start = dt.datetime(2024, 1, 12)
     hours = [h for h in range(30) if h != 4]  # a gap stays a gap

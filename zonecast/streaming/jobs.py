@@ -22,7 +22,7 @@ from zonecast.functions.time import floor_to_hour, hour_end_instant, instant_flo
 from zonecast.operators.cleaning import clean_trips
 from zonecast.operators.features import calendar_columns, series_window_columns
 from zonecast.operators.quality import landing_delay_minutes
-from zonecast.sources.tables import is_written
+from zonecast.sources.tables import commit_table, is_written, read_table, table_exists
 
 PROGRESS_SECONDS = 2
 
@@ -99,15 +99,37 @@ def updates_writer(table_path: str):
     return write
 
 
-def read_latest(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
-    """The current row of each key in a table kept by ``updates_writer``.
+def _latest_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    last = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__last"), F.max("batch_id").alias("batch_id"))
+    return last.select(*keys, "__last.*", "batch_id")
 
-    Storing the result with ``commit_table`` now and then gives a compact copy.
-    """
+
+def _current_updates(spark: SparkSession, table_path: str) -> DataFrame:
+    """The compact rows, if there are any, and the updates since."""
     updates = spark.read.parquet(table_path)
-    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
-    last = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__last"))
-    return last.select(*keys, "__last.*")
+    if not table_exists(spark, f"{table_path}_compact"):
+        return updates
+    compact = read_table(spark, f"{table_path}_compact")
+    upto = compact.agg(F.max("batch_id")).first()[0]
+    return compact.unionByName(updates if upto is None else updates.filter(F.col("batch_id") > upto))
+
+
+def compact_updates(spark: SparkSession, table_path: str, keys: list[str]) -> None:
+    """Store the current row of each key beside a table kept by ``updates_writer``.
+
+    ``read_latest`` then reads these and only later updates.  Run it now and then,
+    also while the stream runs: the last batch, which may still be written, is left out.
+    """
+    updates = _current_updates(spark, table_path)
+    last = updates.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        commit_table(_latest_updates(updates.filter(F.col("batch_id") < last), keys), f"{table_path}_compact")
+
+
+def read_latest(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
+    """The current row of each key in a table kept by ``updates_writer``."""
+    return _latest_updates(_current_updates(spark, table_path), keys).drop("batch_id")
 
 
 def incremental_hourly_demand(spark: SparkSession, feed_dir: str, table_path: str,
