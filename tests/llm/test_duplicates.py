@@ -1,6 +1,7 @@
 """Near-duplicate texts and vectors, and vector search, against brute force."""
 
 import random
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -110,13 +111,22 @@ def test_similar_vectors_match_brute_force(spark):
     assert neighbours.near_duplicates(table.limit(0)).count() == 0
 
 
-def test_collision_count_keeps_its_recall():
+@pytest.mark.parametrize("vectors", [100, 2_000, 50_000])
+def test_enough_windows_are_shared_at_every_size(vectors):
     rng = np.random.default_rng(1)
-    ask = neighbours.collisions_to_ask(0.9, 4096, 3.0, 0.95)
-    a = rng.standard_normal((2000, 4096), dtype=np.float32)
-    b = 0.9 * a + np.sqrt(1 - 0.81) * rng.standard_normal(a.shape, dtype=np.float32)
-    shared = (np.abs(a) > 3) & (np.abs(b) > 3) & (a * b > 0) & (np.abs(a - b) <= neighbours.WINDOW)
-    assert ask >= 1 and (shared.sum(axis=1) >= ask).mean() >= 0.94
+    tail, directions = neighbours.plan_directions(vectors, 8, 0.9, 0.95)
+    shared = np.zeros(1000, int)
+    for _ in range(0, directions, 500):
+        a = rng.standard_normal((1000, min(500, directions)), dtype=np.float32)
+        b = 0.9 * a + np.sqrt(1 - 0.81) * rng.standard_normal(a.shape, dtype=np.float32)
+        shared += ((np.abs(a) > tail) & (np.abs(b) > tail) & (a * b > 0) & (np.abs(a - b) <= neighbours.WINDOW)).sum(axis=1)
+    assert (shared >= neighbours.COLLISIONS).mean() >= 0.93
+
+
+def test_ends_hold_as_many_vectors_at_every_size():
+    for vectors in (10_000, 1_000_000):
+        tail, _ = neighbours.plan_directions(vectors, 8, 0.9, 0.95)
+        assert abs(vectors * (1 - NormalDist().cdf(tail)) - 8) < 0.01
 
 
 def test_top_k_matches_brute_force(spark, monkeypatch):
