@@ -10,6 +10,7 @@ import xxhash
 
 from zonecast.llm import neighbours, simhash, topk
 from zonecast.llm.components import connected_components
+from zonecast.llm.queries import nearest_embeddings
 
 
 def smallest_reachable(ids, linked):
@@ -129,9 +130,11 @@ def test_ends_hold_as_many_vectors_at_every_size():
         assert abs(vectors * (1 - NormalDist().cdf(tail)) - 8) < 0.01
 
 
-def test_top_k_matches_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("first_search", [1000, 40, 1])
+def test_top_k_matches_brute_force(spark, monkeypatch, first_search):
     monkeypatch.setattr(topk, "QUERY_BLOCK", 7)
-    monkeypatch.setattr(topk, "CANDIDATE_BLOCK", 50)
+    monkeypatch.setattr(topk, "CANDIDATE_NUMBERS", 24 * 30)
+    monkeypatch.setattr(topk, "FIRST_SEARCH", first_search)
     rng = np.random.default_rng(4)
     x = rng.integers(-3, 4, (200, 24)).astype(float)  # small numbers, so that scores tie
     table = vector_table(spark, x)
@@ -145,3 +148,15 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     few = table.where("vec_id in (10, 11, 12)")
     assert topk.top_k(few, few, k=5).count() == 6
     assert topk.top_k(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_nearest_embeddings_compare_whole_numbers(spark, scratch):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((150, 16)) / 4
+    vector_table(spark, x, first=0).write.parquet(f"{scratch}/embeddings.parquet")
+    whole = np.floor(256 * x).astype(int)
+    expected = []
+    for q in (0, 50, 100):
+        scores = sorted((-int(whole[q] @ whole[j]), j) for j in range(150) if j != q)
+        expected += [(q, r + 1, j, -s) for r, (s, j) in enumerate(scores[:5])]
+    assert sorted(map(tuple, nearest_embeddings(spark, scratch).where("query_id < 1000").collect())) == expected
