@@ -40,24 +40,35 @@ def test_hours_count_rows_that_land_at_one_instant(spark, trip, scratch):
     feed = deliver(trip, f"{scratch}/feed", [[landing] * 3, [landing] * 2, [landing - dt.timedelta(minutes=9)] * 4,
                                              [end], [end + dt.timedelta(hours=2)]])
     jobs.streaming_hourly_demand(spark, feed, f"{scratch}/hours", f"{scratch}/late", f"{scratch}/progress")
-    assert [r.pickup_count for r in spark.read.parquet(f"{scratch}/hours").collect()] == [9]
+    assert [r.pickup_count for r in jobs.read_closed_hours(spark, f"{scratch}/hours").collect()] == [9]
     assert spark.read.parquet(f"{scratch}/late").count() == 2
 
 
-def test_rows_lost_early_in_a_long_feed_fail_the_run(spark, trip, scratch, monkeypatch):
-    monkeypatch.setattr(jobs, "PROGRESS_SECONDS", 0.2)
+@pytest.mark.parametrize("processing_time", [None, "1 second"])
+def test_rows_read_after_their_hour_was_closed_end_the_stream(spark, trip, scratch, processing_time):
     pickup = trip.first().tpep_pickup_datetime
-    landing = pickup.replace(minute=0, second=0, microsecond=0, tzinfo=dt.timezone.utc) + dt.timedelta(hours=1)
-    later = landing + dt.timedelta(hours=4)
-    feed = deliver(trip, f"{scratch}/feed", [[later], [later], [landing], *[[later]] * 12])
-    kept = "spark.sql.streaming.numRecentProgressUpdates"
-    before = spark.conf.get(kept)
-    spark.conf.set(kept, "8")  # fewer than there are batches
-    try:
-        with pytest.raises(RuntimeError, match="1 rows landed further out of order"):
-            jobs.streaming_hourly_demand(spark, feed, f"{scratch}/hours", f"{scratch}/late", f"{scratch}/progress")
-    finally:
-        spark.conf.set(kept, before)
+    landing = pickup.replace(minute=0, second=0, microsecond=0, tzinfo=dt.timezone.utc) + dt.timedelta(hours=7)
+    later = landing + dt.timedelta(days=3)
+    feed = deliver(trip, f"{scratch}/feed", [[later], [later], [landing], *[[later]] * 3])
+    with pytest.raises(Exception, match="out of order"):
+        hours, late = jobs.streaming_hourly_demand(spark, feed, f"{scratch}/hours", f"{scratch}/late", f"{scratch}/progress",
+                                                   processing_time=processing_time)
+        try:
+            hours.awaitTermination(120)
+        finally:
+            late.stop()
+            hours.stop()
+
+
+def test_stopped_runs_count_each_trip_once(spark, trip, scratch):
+    pickup = trip.first().tpep_pickup_datetime
+    landing = pickup.replace(minute=0, second=0, microsecond=0, tzinfo=dt.timezone.utc) + dt.timedelta(hours=7)
+    feed = f"{scratch}/feed"
+    for k, times in enumerate([[landing] * 3, [landing] * 2, [landing + dt.timedelta(days=3)], [landing + dt.timedelta(days=4)]]):
+        trip.withColumn("ingested_at", F.explode(F.array(*map(F.lit, times)))).coalesce(1).write.parquet(f"{feed}/delivery={k}")
+        jobs.streaming_hourly_demand(spark, feed, f"{scratch}/hours", f"{scratch}/late", f"{scratch}/progress")
+        closed = [r.pickup_count for r in jobs.read_closed_hours(spark, f"{scratch}/hours").collect()]
+        assert closed == ([] if k < 2 else [5])
 
 
 def test_updates_leave_other_rows_alone(spark, scratch):

@@ -8,23 +8,19 @@ them again (same checkpoint) when more files have landed, or pass
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from zonecast.config import (
     COUNT, DEFAULT_CONFIG, DISTANCE, DROPOFF_ZONE, FARE, FEATURE_COLUMNS, HOUR, HOURLY_COLUMNS, INGESTED, PICKUP,
     TRIP_IDENTITY_COLUMNS, ZONE, DemandConfig,
 )
-from zonecast.functions.time import floor_to_hour, hour_end_instant, instant_floor_hour, wall_date
+from zonecast.functions.time import floor_to_hour, instant_floor_hour, wall_date
 from zonecast.operators.cleaning import clean_trips
 from zonecast.operators.features import calendar_columns, series_window_columns
 from zonecast.operators.quality import landing_delay_minutes
 from zonecast.sources.tables import commit_table, is_written, read_table, table_exists
-
-PROGRESS_SECONDS = 2
+from zonecast.streaming.hours import close_hours, landed_hours
 
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,30 +44,6 @@ def _run(writer, query_name: str, processing_time: str | None):
     return q
 
 
-def _run_in_order(spark: SparkSession, writer, query_name: str, processing_time: str | None, disorder: str):
-    """Like ``_run``, but a run that ends by itself fails if the watermark dropped rows.
-
-    Spark keeps only the latest progress updates, so they are read while the query runs.
-    """
-    if processing_time:
-        return _run(writer, query_name, processing_time)
-    kept = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates"))
-    q = writer.queryName(query_name).trigger(availableNow=True).start()
-    lost, ended = {}, False
-    while not ended:
-        ended = q.awaitTermination(PROGRESS_SECONDS)
-        recent = {(p["batchId"], p["timestamp"]): sum(op["numRowsDroppedByWatermark"] for op in p["stateOperators"])
-                  for p in q.recentProgress}
-        if len(recent) >= kept and not recent.keys() & lost.keys():
-            q.stop()
-            raise RuntimeError("progress updates were missed, so lost rows can't be ruled out; "
-                               "raise spark.sql.streaming.numRecentProgressUpdates")
-        lost |= recent
-    if sum(lost.values()):
-        raise RuntimeError(f"{sum(lost.values())} rows landed further out of order than {disorder}; allow more disorder")
-    return q
-
-
 def ingest_clean_trips(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
                        cfg: DemandConfig = DEFAULT_CONFIG, files_per_batch: int = 1,
                        processing_time: str | None = None):
@@ -155,83 +127,47 @@ def incremental_hourly_demand(spark: SparkSession, feed_dir: str, table_path: st
     return _run(writer, "incremental_hourly_demand", processing_time)
 
 
-def _closed_hour_state(cfg: DemandConfig):
-    out_schema = (f"{ZONE} int, {HOUR} timestamp_ntz, {COUNT} long, "
-                  "avg_fare double, avg_distance double")
-    state_schema = "n long, fare double, dist double, close_ms long"
-
-    def update(key, batches, state):
-        if state.hasTimedOut:
-            n, fare, dist, _close = state.get
-            state.remove()
-            yield pd.DataFrame({ZONE: [key[0]], HOUR: [key[1]], COUNT: [n],
-                                "avg_fare": [fare / n], "avg_distance": [dist / n]})
-            return
-        n, fare, dist, close_ms = state.get if state.exists else (0, 0.0, 0.0, None)
-        for pdf in batches:
-            n += len(pdf)
-            fare += float(pdf[FARE].sum())
-            dist += float(pdf[DISTANCE].sum())
-            close_ms = int(pdf["__close_ms"].iloc[0])
-        state.update((n, fare, dist, close_ms))
-        # A timeout must lie after the current watermark; the hour then closes
-        # at the next micro-batch.
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-        yield from ()
-
-    return update, out_schema, state_schema
-
-
-def _landed_hours(feed: DataFrame, cfg: DemandConfig) -> tuple[DataFrame, Column]:
-    """Cleaned rows with their hour and when it closes, and whether a row landed by then."""
-    close_at = (F.unix_micros(hour_end_instant(F.col(HOUR), cfg.utc_offset_hours))
-                + F.lit(cfg.allowed_lateness_hours * 3_600_000_000))
-    rows = clean_trips(feed, cfg).withColumn(HOUR, floor_to_hour(PICKUP)).withColumn("__close_us", close_at)
-    return rows, F.unix_micros(F.col(INGESTED)) <= F.col("__close_us")
-
-
-def _closed_hours(spark: SparkSession, feed_dir: str, cfg: DemandConfig, files_per_batch: int,
-                  disorder: str) -> DataFrame:
-    """Hourly demand as a stream that gives each zone-hour once, when it closes."""
-    rows, on_time = _landed_hours(read_feed(spark, feed_dir, files_per_batch).withWatermark(INGESTED, disorder), cfg)
-    counted = (rows.filter(on_time)
-               .withColumn("__close_ms", F.floor(F.col("__close_us") / 1000).cast("long"))
-               .select(ZONE, HOUR, FARE, DISTANCE, INGESTED, "__close_ms"))
-    update, out_schema, state_schema = _closed_hour_state(cfg)
-    return counted.groupBy(ZONE, HOUR).applyInPandasWithState(
-        update, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-
-
 def streaming_hourly_demand(spark: SparkSession, feed_dir: str, out_dir: str, late_dir: str,
                             checkpoint_root: str, cfg: DemandConfig = DEFAULT_CONFIG,
                             files_per_batch: int = 1, processing_time: str | None = None,
-                            disorder: str = "1 hour"):
+                            disorder_hours: float = 1.0):
     """Hourly demand that closes each hour after a fixed allowed lateness.
 
     A cleaned row counts for its (zone, hour) only if it landed no later than
     the end of that hour, read at the configured UTC offset, plus
-    ``allowed_lateness_hours``.  The watermark follows ``ingested_at`` of every
-    landed record, valid or not, so the feed's landing clock (including any
-    heartbeat records a feed sends while idle) closes hours.  An hour's state
-    times out once the watermark passes its closing instant and the row is
-    then appended, final.  Rows landing too late go to a side table at
-    ``late_dir``.  Returns the two streaming queries (closed hours, late rows).
-
-    ``disorder`` is how far landing times may run behind those of files read
-    before.  It postpones closing by as much and changes no count.  A run that
-    ends by itself fails if rows came further out of order, since they are lost.
+    ``allowed_lateness_hours``.  The latest ``ingested_at`` of the landed records,
+    valid or not, is the feed's clock (including any heartbeat records a feed
+    sends while idle).  Once it passes an hour's closing instant, the hour's row
+    is appended, final; read the rows with ``read_closed_hours``.  Rows landing
+    too late go to a side table at ``late_dir``.  Returns the two streaming
+    queries (closed hours, late rows).
+
+    ``disorder_hours`` is how far landing times may run behind those of files read
+    before.  It postpones closing by as much and changes no count.  A row that was
+    in time for its hour but is read after that hour was closed ends the stream
+    with an error, also in a stream that is kept running.
     """
-    rows, on_time = _landed_hours(read_feed(spark, feed_dir, files_per_batch), cfg)
+    rows, on_time = landed_hours(read_feed(spark, feed_dir, files_per_batch), cfg)
     late_q = _run(rows.filter(~on_time).drop("__close_us").writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{checkpoint_root}/late")
                   .option("path", late_dir), "late_trips", processing_time)
-    main_q = _run_in_order(spark, _closed_hours(spark, feed_dir, cfg, files_per_batch, disorder)
-                           .writeStream.format("parquet").outputMode("append")
-                           .option("checkpointLocation", f"{checkpoint_root}/closed")
-                           .option("path", out_dir), "closed_hours", processing_time, disorder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        closed = close_hours(batch, batch_id, f"{checkpoint_root}/hours", cfg, disorder_hours)
+        if not is_written(spark, f"{out_dir}/batch_id={batch_id}"):
+            closed.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    main_q = _run(read_feed(spark, feed_dir, files_per_batch).writeStream
+                  .option("checkpointLocation", f"{checkpoint_root}/closed").foreachBatch(write),
+                  "closed_hours", processing_time)
     return main_q, late_q
 
 
+def read_closed_hours(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The hourly demand that ``streaming_hourly_demand`` has closed so far."""
+    return spark.read.parquet(out_dir).dropDuplicates([ZONE, HOUR]).select(*HOURLY_COLUMNS)
+
+
 def _feature_writer(out_dir: str, cfg: DemandConfig):
     """Store the feature rows of newly closed hours.
 
@@ -268,7 +204,7 @@ def _feature_writer(out_dir: str, cfg: DemandConfig):
 
 def streaming_features(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
                        cfg: DemandConfig = DEFAULT_CONFIG, files_per_batch: int = 1,
-                       processing_time: str | None = None, disorder: str = "1 hour"):
+                       processing_time: str | None = None, disorder_hours: float = 1.0):
     """Append a feature row for each zone-hour as it closes; read them with ``read_streamed_features``.
 
     Hours close as in ``streaming_hourly_demand``.  Features look at the zone's
@@ -276,10 +212,14 @@ def streaming_features(spark: SparkSession, feed_dir: str, out_dir: str, checkpo
     include the row itself.  A zone's hours close in their order, however the feed
     is cut into batches.
     """
-    writer = (_closed_hours(spark, feed_dir, cfg, files_per_batch, disorder)
-              .writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(_feature_writer(out_dir, cfg)))
-    return _run_in_order(spark, writer, "streaming_features", processing_time, disorder)
+    store = _feature_writer(out_dir, cfg)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store(close_hours(batch, batch_id, f"{checkpoint}/hours", cfg, disorder_hours), batch_id)
+
+    writer = (read_feed(spark, feed_dir, files_per_batch).writeStream
+              .option("checkpointLocation", f"{checkpoint}/progress").foreachBatch(write))
+    return _run(writer, "streaming_features", processing_time)
 
 
 def read_streamed_features(spark: SparkSession, out_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -1,9 +1,8 @@
 """Compare stored forecasts with demand as its hours close, and tell when a zone's error has grown.
 
-Each micro-batch counts its trips per zone-hour and adds them to the counts of the
-hours still open.  What a batch leaves behind, open hours and each zone's running
-error, lies in a folder of its own, so that the next batch reads one folder and a
-batch that is run again after a stop changes nothing.
+What a batch leaves behind, open hours and each zone's running error, lies in a
+folder of its own, so that the next batch reads one folder and a batch that is run
+again after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -12,48 +11,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.config import COUNT, DEFAULT_CONFIG, HOUR, INGESTED, ZONE, DemandConfig
-from zonecast.functions.time import hour_end_instant
-from zonecast.sources.tables import is_written, read_marker, write_marker
-from zonecast.streaming.jobs import _landed_hours, _run, read_feed
+from zonecast.config import COUNT, DEFAULT_CONFIG, HOUR, ZONE, DemandConfig
+from zonecast.sources.tables import is_written
+from zonecast.streaming.hours import closing_instant, count_open_hours
+from zonecast.streaming.jobs import _run, read_feed
 
-_MICROS_PER_HOUR = 3_600_000_000
 COMPARED = f"{ZONE} long, {HOUR} timestamp_ntz, forecast double, actual_count long, error double, grown boolean"
 
 
-def closing_instant(hour, cfg: DemandConfig):
-    """When a zone-hour closes, in microseconds since 1970 (UTC)."""
-    return F.unix_micros(hour_end_instant(hour, cfg.utc_offset_hours)) + F.lit(cfg.allowed_lateness_hours * _MICROS_PER_HOUR)
-
-
 def current_forecasts(forecasts: DataFrame) -> DataFrame:
     """The latest usable forecast of each zone-hour; NULL and NaN are not usable."""
     return forecasts.filter(F.col("forecast").isNotNull() & ~F.isnan("forecast")).groupBy(
         F.col(ZONE).cast("long").alias(ZONE), HOUR).agg(F.max_by("forecast", "issued_at").alias("forecast"))
 
 
-def _count_open_hours(batch: DataFrame, batch_id: int, root: str, cfg: DemandConfig, disorder_hours: float) -> tuple[int, int]:
-    """Store the counts of open hours after a batch; return up to when hours were and are closed."""
-    spark = batch.sparkSession
-    before = int(read_marker(spark, f"{root}/clock/{batch_id - 1}")) if batch_id else 0
-    done = read_marker(spark, f"{root}/clock/{batch_id}")
-    if done is not None:
-        return before, int(done)
-    landed = batch.agg(F.max(F.unix_micros(INGESTED))).first()[0] or 0
-    rows, on_time = _landed_hours(batch, cfg)
-    fresh = rows.filter(on_time).groupBy(ZONE, HOUR, "__close_us").agg(F.count(F.lit(1)).alias(COUNT)).filter(
-        F.when(F.col("__close_us") >= before, True).otherwise(F.raise_error(F.lit(
-            f"trips landed more than {disorder_hours} hours out of order, after their hour was closed")).cast("boolean")))
-    if batch_id:
-        fresh = fresh.union(spark.read.parquet(f"{root}/open/batch_id={batch_id - 1}").filter(
-            F.col("__close_us") >= before).dropDuplicates([ZONE, HOUR]))
-    fresh.groupBy(ZONE, HOUR, "__close_us").agg(F.sum(COUNT).alias(COUNT)).write.mode("append").parquet(
-        f"{root}/open/batch_id={batch_id}")
-    now = max(before, landed - int(disorder_hours * _MICROS_PER_HOUR))
-    write_marker(spark, f"{root}/clock/{batch_id}", str(now))
-    return before, now
-
-
 def watch_errors(rows: pd.DataFrame, learn: int, slack: float, limit: float) -> pd.DataFrame:
     """One zone's compared hours in order, after a row without an hour that holds its running error, if any.
 
@@ -99,7 +70,7 @@ def monitor_forecasts(spark: SparkSession, feed_dir: str, forecasts: DataFrame,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before, now = _count_open_hours(batch, batch_id, root, cfg, disorder_hours)
+        before, now = count_open_hours(batch, batch_id, root, cfg, disorder_hours)
         compared, alerts = (f"{root}/{name}/batch_id={batch_id}" for name in ("compared", "alerts"))
         if not is_written(spark, compared):
             closed = spark.read.parquet(f"{root}/open/batch_id={batch_id}").dropDuplicates([ZONE, HOUR]).select(
