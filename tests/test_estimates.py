@@ -3,6 +3,7 @@
 import math
 
 import zonecast.queries as Q
+from zonecast.operators import approx
 
 
 def _values_by_key(rows):
@@ -90,3 +91,25 @@ def test_distinct_trips_small_and_odd_rows(spark):
     assert (r.n_rows, r.approx_distinct) == (7, 5)
     empty = approx.approx_distinct_trips(df.limit(0)).first()
     assert (empty.n_rows, empty.approx_distinct) == (0, 0)
+
+
+def test_merged_days_match_all_trips(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    trips = Q.clean_trips(spark, d)
+    fares = _values_by_key([(r.PULocationID, r.fare_amount) for r in trips.select("PULocationID", "fare_amount").collect()])
+    distinct = {r[0]: r[1] for r in trips.drop("ingested_at").distinct().groupBy("PULocationID").count().collect()}
+    got = Q.demand_sketch_store(spark, d).collect()
+    assert {r.PULocationID for r in got} == fares.keys()
+    for r in got:
+        values = fares[r.PULocationID]
+        n = len(values)
+        assert r.n_trips == n and 1 <= r.n_days <= 31
+        assert abs(r.distinct_trips - distinct[r.PULocationID]) <= max(1, 0.07 * n)
+        for q, fare in ((0.5, r.fare_p50), (0.95, r.fare_p95)):
+            below, upto = sum(v < fare for v in values), sum(v <= fare for v in values)
+            assert fare in values and below - 0.015 * n - 1 <= q * n <= upto + 0.015 * n + 1
+
+
+def test_sketches_of_no_trips(spark, data_root):
+    none = approx.daily_trip_sketches(Q.clean_trips(spark, f"{data_root}/sf0.001").limit(0))
+    assert approx.merge_trip_sketches(none, "PULocationID").count() == 0

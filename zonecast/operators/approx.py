@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.config import COUNT, DROPOFF_ZONE, FARE, HOUR, PICKUP, TRIP_IDENTITY_COLUMNS, ZONE
-from zonecast.functions.time import floor_to_hour
+from zonecast.functions.time import floor_to_hour, wall_date
 
 # Rank error of at most n / 10000: below 1 for groups under 10,000 rows, so
 # small groups get their exact nearest-rank quantile.
 QUANTILE_ACCURACY = 10_000
 
+# Stored sketches: about 0.5% rank error for fares, 1.6% for distinct trips.
+FARE_SKETCH_SIZE = 500
+TRIP_SKETCH_BITS = 12
+
 
 def approx_zone_demand_quantiles(hourly: DataFrame) -> DataFrame:
     """Per zone: exact row count and approximate p50 / p90 / p99 of pickup_count."""
@@ -107,3 +111,26 @@ def approx_distinct_trips(trips: DataFrame, buckets: int = 256, rsd: float = 0.0
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce(F.sum("_d"), F.lit(0)).cast("bigint").alias("approx_distinct"),
     )
+
+
+def daily_trip_sketches(cleaned: DataFrame) -> DataFrame:
+    """Per pickup zone and date: exact trips, and sketches of distinct trips and of fares.
+
+    A row takes a few kilobytes whatever the day's trips, so days can be kept for
+    years after their trips are gone.  ``merge_trip_sketches`` sums up any of them.
+    """
+    cols = tuple(c for c in TRIP_IDENTITY_COLUMNS if c in cleaned.columns)
+    return _normalised(cleaned, cols).withColumn("__trip", trip_identity_hash(cols)).groupBy(
+        ZONE, wall_date(PICKUP).alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("n_trips"), F.hll_sketch_agg("__trip", TRIP_SKETCH_BITS).alias("trips"),
+        F.kll_sketch_agg_double(FARE, FARE_SKETCH_SIZE).alias("fares"))
+
+
+def merge_trip_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``: days and exact trips, with estimates of distinct trips and of fare quantiles."""
+    merged = sketches.groupBy(*keys).agg(
+        F.count_distinct("pickup_date").alias("n_days"), F.sum("n_trips").alias("n_trips"),
+        F.hll_sketch_estimate(F.hll_union_agg("trips")).alias("distinct_trips"), F.kll_merge_agg_double("fares").alias("fares"))
+    at = lambda q: F.kll_sketch_get_quantile_double("fares", F.lit(q))
+    return merged.select(*keys, "n_days", "n_trips", F.least("distinct_trips", "n_trips").alias("distinct_trips"),
+                         at(0.5).alias("fare_p50"), at(0.95).alias("fare_p95"))

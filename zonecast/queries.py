@@ -344,6 +344,13 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_fare_quantiles(_cleaned(spark, data_dir))
 
 
+def demand_sketch_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each zone's days, and sum up the stored days per zone."""
+    path = f"{work_root(spark, 'sketches')}/daily"
+    commit_table(approx.daily_trip_sketches(_cleaned(spark, data_dir)), path)
+    return approx.merge_trip_sketches(read_table(spark, path), ZONE)
+
+
 def approx_heavy_od_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone pairs carrying at least 0.1% of cleaned trips."""
     return approx.heavy_od_pairs(_cleaned(spark, data_dir))
