@@ -33,6 +33,22 @@ def test_copies_are_compared_with_landed_ones(spark, trip, scratch):
     assert landed == [11, 31, 10]  # days 0, 20 and 30
 
 
+def test_trips_that_miss_different_values_are_no_copies(spark, trip, scratch):
+    at = dt.datetime(2024, 1, 11, tzinfo=dt.timezone.utc)
+    amounts = [(None, 2.5), (2.5, None), (None, None), (0.0, float("nan")), (-0.0, float("nan")), (None, 2.5)]
+    for k in range(2):
+        rows = [trip.withColumn("extra", F.lit(a).cast("double")).withColumn("mta_tax", F.lit(b).cast("double")) for a, b in amounts]
+        union = rows[0]
+        for r in rows[1:]:
+            union = union.union(r)
+        union.withColumn("ingested_at", F.lit(at + dt.timedelta(days=k))).coalesce(1).write.parquet(f"{scratch}/feed/delivery={k}")
+    jobs.dedup_feed(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/progress")
+    passed = jobs.read_dedup_output(spark, f"{scratch}/out")
+    assert sorted(str((abs(r.extra) if r.extra is not None else None, r.mta_tax)) for r in passed.collect()) == [
+        "(0.0, nan)", "(2.5, None)", "(None, 2.5)", "(None, None)"]
+    assert {r.ingested_at.day for r in passed.collect()} == {11}
+
+
 def test_hours_count_rows_that_land_at_one_instant(spark, trip, scratch):
     pickup = trip.first().tpep_pickup_datetime
     landing = pickup.replace(minute=0, second=0, microsecond=0, tzinfo=dt.timezone.utc) + dt.timedelta(hours=8)

@@ -266,23 +266,37 @@ def _has_data(spark: SparkSession, path: str) -> bool:
                                 for s in fs.listStatus(p))
 
 
+def _trip_hashes() -> dict:
+    """Two 64-bit hashes that are equal for copies of a trip only.
+
+    A hash skips missing values, so which ones are missing is hashed as well.
+    """
+    columns = [F.col(c) for c in TRIP_IDENTITY_COLUMNS]
+    missing = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns])
+    return {"trip_hash": F.xxhash64(missing, *columns), "trip_hash_2": F.xxhash64(F.lit("second"), *columns, missing)}
+
+
 def _dedup_writer(out_dir: str, horizon_hours: int):
-    keys = list(TRIP_IDENTITY_COLUMNS)
+    columns, trip = list(TRIP_IDENTITY_COLUMNS), list(_trip_hashes())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = batch.select(*keys, INGESTED).distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
-        seen = landed
-        first_date = batch.agg(F.to_date(F.min(INGESTED) - F.expr(f"INTERVAL {horizon_hours} HOURS"))).first()[0]
+        seen = landed = batch.select(*columns, INGESTED).distinct().withColumns(
+            {**_trip_hashes(), "batch_id": F.lit(batch_id).cast("long")}).persist()
+        first_date = landed.agg(F.to_date(F.min(INGESTED) - F.expr(f"INTERVAL {horizon_hours} HOURS"))).first()[0]
         if first_date is not None and _has_data(spark, out_dir):
             earlier = spark.read.parquet(out_dir).filter(
-                (F.col("landing_date") >= F.lit(first_date)) & (F.col("batch_id") < batch_id))
-            seen = landed.unionByName(earlier.select(*keys, INGESTED, "batch_id"))
-        before = F.lag(INGESTED).over(Window.partitionBy(*keys).orderBy(INGESTED, "batch_id"))
+                (F.col("landing_date") >= F.lit(first_date)) & (F.col("batch_id") < batch_id)).select(
+                *trip, INGESTED, "batch_id")
+            seen = landed.unionByName(earlier.join(landed.select(*trip), trip, "left_semi"), allowMissingColumns=True)
+        before = F.lag(INGESTED).over(Window.partitionBy(*trip).orderBy(INGESTED, "batch_id"))
         repeated = before >= F.col(INGESTED) - F.expr(f"INTERVAL {horizon_hours} HOURS")
         (seen.withColumn("passed", ~F.coalesce(repeated, F.lit(False))).filter(F.col("batch_id") == batch_id)
+         .withColumns({c: F.when(F.col("passed"), F.col(c)) for c in columns})
          .withColumn("landing_date", F.to_date(INGESTED))
-         .write.mode("overwrite").partitionBy("landing_date", "batch_id").parquet(out_dir))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("landing_date", "batch_id").parquet(out_dir))
+        landed.unpersist()
     return write
 
 
@@ -294,11 +308,11 @@ def dedup_feed(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str
     A row passes when no copy of the same trip (all columns but
     ``ingested_at`` equal, NULL equal to NULL) landed within the last
     ``horizon_hours``, whether that copy passed or not.  Landed trips are stored
-    by landing date with a ``passed`` flag, so a micro-batch reads only the dates
-    within the horizon.  It overwrites only its own partitions, so a replayed
-    batch neither repeats nor loses a trip.
+    by landing date with a ``passed`` flag and two hashes; a copy keeps nothing
+    else.  A micro-batch reads the hashes and landing times of the dates within
+    the horizon, and shuffles only those that it holds itself.  It overwrites only
+    its own partitions, so a replayed batch neither repeats nor loses a trip.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     feed = read_feed(spark, feed_dir, files_per_batch)
     writer = (feed.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(_dedup_writer(out_dir, horizon_hours)))
@@ -307,7 +321,7 @@ def dedup_feed(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str
 
 def read_dedup_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """Trips passed by ``dedup_feed``, without its own columns."""
-    return spark.read.parquet(out_dir).filter("passed").drop("passed", "landing_date", "batch_id")
+    return spark.read.parquet(out_dir).filter("passed").select(*TRIP_IDENTITY_COLUMNS, INGESTED)
 
 
 def surge_alerts(closed_hours: DataFrame, history: int = 24, min_history: int = 8,
