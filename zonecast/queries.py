@@ -530,6 +530,11 @@ def od_zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(graph.trip_edges(_cleaned(spark, data_dir)))
 
 
+def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of zones that exchange more trips with each other than their totals explain."""
+    return graph.communities(graph.trip_edges(_cleaned(spark, data_dir)))
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train vs test distribution shift per model feature."""
     return models.feature_drift_report(splitting.temporal_split(_feature_rows(spark, data_dir)))
