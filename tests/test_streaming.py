@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from zonecast.operators.cleaning import clean_trips
-from zonecast.streaming import jobs
+from zonecast.streaming import hours, jobs, monitor
+from zonecast.streaming.hours import count_open_hours
 
 
 @pytest.fixture
@@ -87,6 +88,23 @@ def test_stopped_runs_count_each_trip_once(spark, trip, scratch):
         assert closed == ([] if k < 2 else [5])
 
 
+def test_closing_hours_reads_only_the_columns_it_counts(spark, trip, scratch, monkeypatch):
+    feed = deliver(trip, f"{scratch}/feed", [[dt.datetime(2024, 1, 11, tzinfo=dt.timezone.utc)]])
+    read = []
+
+    def count(batch, *settings):
+        read.append(set(batch.columns))
+        return count_open_hours(batch, *settings)
+
+    for module in (hours, monitor):
+        monkeypatch.setattr(module, "count_open_hours", count)
+    jobs.streaming_hourly_demand(spark, feed, f"{scratch}/hours", f"{scratch}/late", f"{scratch}/progress")
+    jobs.streaming_features(spark, feed, f"{scratch}/features", f"{scratch}/features-progress")
+    forecasts = spark.createDataFrame([], "PULocationID int, pickup_hour timestamp_ntz, issued_at timestamp, forecast double")
+    monitor.monitor_forecasts(spark, feed, forecasts, f"{scratch}/monitor")
+    assert read == [{"PULocationID", "fare_amount", "trip_distance", "ingested_at", "pickup_hour", "__close_us"}] * 3
+
+
 def test_updates_leave_other_rows_alone(spark, scratch):
     write = jobs.updates_writer(f"{scratch}/table")
     rows = lambda *r: spark.createDataFrame(r, "zone int, n long")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zonecast.config import COUNT, DISTANCE, FARE, HOUR, INGESTED, PICKUP, ZONE, DemandConfig
 from zonecast.functions.time import floor_to_hour, hour_end_instant
-from zonecast.operators.cleaning import clean_trips
+from zonecast.operators.cleaning import clean_trips, is_valid_trip
 from zonecast.sources.tables import read_marker, write_marker
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -32,8 +32,18 @@ def landed_hours(feed: DataFrame, cfg: DemandConfig) -> tuple[DataFrame, Column]
     return rows, F.unix_micros(F.col(INGESTED)) <= F.col("__close_us")
 
 
-def count_open_hours(batch: DataFrame, batch_id: int, root: str, cfg: DemandConfig, disorder_hours: float) -> tuple[int, int]:
-    """Store the totals of open hours after a batch; return up to when hours were and are closed.
+def hour_input(feed: DataFrame, cfg: DemandConfig) -> DataFrame:
+    """What closing hours needs of each landed trip; a trip that breaks a cleaning rule has no hour.
+
+    Streams select this before their micro-batches, which read every column of the
+    stream, used or not, and would work out an hour again wherever they name it.
+    """
+    return feed.select(ZONE, FARE, DISTANCE, INGESTED, F.when(is_valid_trip(cfg), floor_to_hour(PICKUP)).alias(HOUR)).withColumn(
+        "__close_us", closing_instant(F.col(HOUR), cfg))
+
+
+def count_open_hours(batch: DataFrame, batch_id: int, root: str, disorder_hours: float) -> tuple[int, int]:
+    """Store the totals of open hours after a batch of ``hour_input``; return up to when hours were and are closed.
 
     A trip that lands more than ``disorder_hours`` out of order, after its hour was
     closed though it was in time for it, is an error.
@@ -44,8 +54,7 @@ def count_open_hours(batch: DataFrame, batch_id: int, root: str, cfg: DemandConf
     if done is not None:
         return before, int(done)
     landed = batch.agg(F.max(F.unix_micros(INGESTED))).first()[0] or 0
-    rows, on_time = landed_hours(batch, cfg)
-    fresh = rows.filter(on_time).groupBy(ZONE, HOUR, "__close_us").agg(
+    fresh = batch.filter(F.unix_micros(INGESTED) <= F.col("__close_us")).groupBy(ZONE, HOUR, "__close_us").agg(
         F.count(F.lit(1)).alias(COUNT), F.sum(FARE).alias("fare"), F.sum(DISTANCE).alias("distance")).filter(
         F.when(F.col("__close_us") >= before, True).otherwise(F.raise_error(F.lit(
             f"trips landed more than {disorder_hours} hours out of order, after their hour was closed")).cast("boolean")))
@@ -59,9 +68,9 @@ def count_open_hours(batch: DataFrame, batch_id: int, root: str, cfg: DemandConf
     return before, now
 
 
-def close_hours(batch: DataFrame, batch_id: int, root: str, cfg: DemandConfig, disorder_hours: float) -> DataFrame:
-    """The hourly demand of the hours that a batch closes."""
-    _before, now = count_open_hours(batch, batch_id, root, cfg, disorder_hours)
+def close_hours(batch: DataFrame, batch_id: int, root: str, disorder_hours: float) -> DataFrame:
+    """The hourly demand of the hours that a batch of ``hour_input`` closes."""
+    _before, now = count_open_hours(batch, batch_id, root, disorder_hours)
     return batch.sparkSession.read.parquet(f"{root}/open/batch_id={batch_id}").filter(
         F.col("__close_us") < now).dropDuplicates([ZONE, HOUR]).select(
         ZONE, HOUR, COUNT, (F.col("fare") / F.col(COUNT)).alias("avg_fare"),

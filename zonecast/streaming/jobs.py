@@ -20,7 +20,7 @@ from zonecast.operators.cleaning import clean_trips
 from zonecast.operators.features import calendar_columns, series_window_columns
 from zonecast.operators.quality import landing_delay_minutes
 from zonecast.sources.tables import commit_table, is_written, read_table, table_exists
-from zonecast.streaming.hours import close_hours, landed_hours
+from zonecast.streaming.hours import close_hours, hour_input, landed_hours
 
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -153,11 +153,11 @@ def streaming_hourly_demand(spark: SparkSession, feed_dir: str, out_dir: str, la
                   .option("path", late_dir), "late_trips", processing_time)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        closed = close_hours(batch, batch_id, f"{checkpoint_root}/hours", cfg, disorder_hours)
+        closed = close_hours(batch, batch_id, f"{checkpoint_root}/hours", disorder_hours)
         if not is_written(spark, f"{out_dir}/batch_id={batch_id}"):
             closed.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    main_q = _run(read_feed(spark, feed_dir, files_per_batch).writeStream
+    main_q = _run(hour_input(read_feed(spark, feed_dir, files_per_batch), cfg).writeStream
                   .option("checkpointLocation", f"{checkpoint_root}/closed").foreachBatch(write),
                   "closed_hours", processing_time)
     return main_q, late_q
@@ -215,9 +215,9 @@ def streaming_features(spark: SparkSession, feed_dir: str, out_dir: str, checkpo
     store = _feature_writer(out_dir, cfg)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store(close_hours(batch, batch_id, f"{checkpoint}/hours", cfg, disorder_hours), batch_id)
+        store(close_hours(batch, batch_id, f"{checkpoint}/hours", disorder_hours), batch_id)
 
-    writer = (read_feed(spark, feed_dir, files_per_batch).writeStream
+    writer = (hour_input(read_feed(spark, feed_dir, files_per_batch), cfg).writeStream
               .option("checkpointLocation", f"{checkpoint}/progress").foreachBatch(write))
     return _run(writer, "streaming_features", processing_time)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zonecast.config import COUNT, DEFAULT_CONFIG, HOUR, ZONE, DemandConfig
 from zonecast.sources.tables import is_written
-from zonecast.streaming.hours import closing_instant, count_open_hours
+from zonecast.streaming.hours import closing_instant, count_open_hours, hour_input
 from zonecast.streaming.jobs import _run, read_feed
 
 COMPARED = f"{ZONE} long, {HOUR} timestamp_ntz, forecast double, actual_count long, error double, grown boolean"
@@ -70,7 +70,7 @@ def monitor_forecasts(spark: SparkSession, feed_dir: str, forecasts: DataFrame,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before, now = count_open_hours(batch, batch_id, root, cfg, disorder_hours)
+        before, now = count_open_hours(batch, batch_id, root, disorder_hours)
         compared, alerts = (f"{root}/{name}/batch_id={batch_id}" for name in ("compared", "alerts"))
         if not is_written(spark, compared):
             closed = spark.read.parquet(f"{root}/open/batch_id={batch_id}").dropDuplicates([ZONE, HOUR]).select(
@@ -88,7 +88,7 @@ def monitor_forecasts(spark: SparkSession, feed_dir: str, forecasts: DataFrame,
             spark.read.schema(state).parquet(compared).filter("grown").dropDuplicates([ZONE, HOUR]).drop(
                 "n", "total", "excess").write.mode("append").parquet(alerts)
 
-    writer = read_feed(spark, feed_dir, files_per_batch).writeStream.option(
+    writer = hour_input(read_feed(spark, feed_dir, files_per_batch), cfg).writeStream.option(
         "checkpointLocation", f"{root}/progress").foreachBatch(write)
     return _run(writer, "monitor_forecasts", processing_time)
 
