@@ -2,10 +2,13 @@
 
 import re
 
+import pytest
+
 from zonecast.operators.cleaning import clean_trips
 from zonecast.operators.demand import hourly_demand
 from zonecast.operators.features import build_features
 from zonecast.sources.trips import read_trips
+from zonecast.streaming import jobs
 
 
 def _plan(df) -> str:
@@ -56,3 +59,16 @@ def test_partial_aggregation_before_the_shuffle(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "partial_count" in plan
     assert plan.index("Exchange") < plan.rindex("partial_count")
+
+
+def test_landed_trips_are_compared_after_one_shuffle(spark, data_root, scratch):
+    trips = spark.read.parquet(f"{data_root}/sf0.001/trip_records.parquet")
+    jobs._dedup_writer(f"{scratch}/out", 168)(trips, 0)
+    plans = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "_FEW_TRIPS", 0)
+        patch.setattr(jobs, "_mark_passed", lambda seen, hours, mark=jobs._mark_passed: plans.append(mark(seen, hours)) or plans[0])
+        jobs._dedup_writer(f"{scratch}/out", 168)(trips, 1)
+    shuffles = re.findall(r"Exchange hashpartitioning|SortMergeJoin|HashAggregate|InMemoryTableScan", _plan(plans[0]))
+    assert shuffles == ["Exchange hashpartitioning"]
+    assert not spark.read.parquet(f"{scratch}/out").filter("batch_id = 1 AND passed").count()

@@ -266,6 +266,10 @@ def _has_data(spark: SparkSession, path: str) -> bool:
                                 for s in fs.listStatus(p))
 
 
+# Up to so many trips a micro-batch sends their hashes to all tasks, to leave out other trips before the shuffle.
+_FEW_TRIPS = 500_000
+
+
 def _trip_hashes() -> dict:
     """Two 64-bit hashes that are equal for copies of a trip only.
 
@@ -276,27 +280,34 @@ def _trip_hashes() -> dict:
     return {"trip_hash": F.xxhash64(missing, *columns), "trip_hash_2": F.xxhash64(F.lit("second"), *columns, missing)}
 
 
+def _mark_passed(seen: DataFrame, horizon_hours: int) -> DataFrame:
+    """Flag landed trips without a copy that landed up to ``horizon_hours`` before them."""
+    before = F.lag(INGESTED).over(Window.partitionBy(*_trip_hashes()).orderBy(INGESTED, "batch_id"))
+    repeated = before >= F.col(INGESTED) - F.expr(f"INTERVAL {horizon_hours} HOURS")
+    return seen.withColumn("passed", ~F.coalesce(repeated, F.lit(False)))
+
+
 def _dedup_writer(out_dir: str, horizon_hours: int):
     columns, trip = list(TRIP_IDENTITY_COLUMNS), list(_trip_hashes())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = landed = batch.select(*columns, INGESTED).distinct().withColumns(
-            {**_trip_hashes(), "batch_id": F.lit(batch_id).cast("long")}).persist()
-        first_date = landed.agg(F.to_date(F.min(INGESTED) - F.expr(f"INTERVAL {horizon_hours} HOURS"))).first()[0]
+        seen = landed = batch.select(*columns, INGESTED).withColumns(
+            {**_trip_hashes(), "batch_id": F.lit(batch_id).cast("long")})
+        first_date, n_landed = batch.agg(
+            F.to_date(F.min(INGESTED) - F.expr(f"INTERVAL {horizon_hours} HOURS")), F.count(F.lit(1))).first()
         if first_date is not None and _has_data(spark, out_dir):
             earlier = spark.read.parquet(out_dir).filter(
                 (F.col("landing_date") >= F.lit(first_date)) & (F.col("batch_id") < batch_id)).select(
                 *trip, INGESTED, "batch_id")
-            seen = landed.unionByName(earlier.join(landed.select(*trip), trip, "left_semi"), allowMissingColumns=True)
-        before = F.lag(INGESTED).over(Window.partitionBy(*trip).orderBy(INGESTED, "batch_id"))
-        repeated = before >= F.col(INGESTED) - F.expr(f"INTERVAL {horizon_hours} HOURS")
-        (seen.withColumn("passed", ~F.coalesce(repeated, F.lit(False))).filter(F.col("batch_id") == batch_id)
+            if n_landed <= _FEW_TRIPS:
+                earlier = earlier.join(F.broadcast(landed.select(*trip)), trip, "left_semi")
+            seen = landed.unionByName(earlier, allowMissingColumns=True)
+        (_mark_passed(seen, horizon_hours).filter(F.col("batch_id") == batch_id)
          .withColumns({c: F.when(F.col("passed"), F.col(c)) for c in columns})
          .withColumn("landing_date", F.to_date(INGESTED))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("landing_date", "batch_id").parquet(out_dir))
-        landed.unpersist()
     return write
 
 
@@ -310,8 +321,9 @@ def dedup_feed(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str
     ``horizon_hours``, whether that copy passed or not.  Landed trips are stored
     by landing date with a ``passed`` flag and two hashes; a copy keeps nothing
     else.  A micro-batch reads the hashes and landing times of the dates within
-    the horizon, and shuffles only those that it holds itself.  It overwrites only
-    its own partitions, so a replayed batch neither repeats nor loses a trip.
+    the horizon and is shuffled once, together with them; a small one only with
+    those of its own trips.  It overwrites only its own partitions, so a replayed
+    batch neither repeats nor loses a trip.
     """
     feed = read_feed(spark, feed_dir, files_per_batch)
     writer = (feed.writeStream.option("checkpointLocation", checkpoint)
