@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from zonecast.config import DEFAULT_CONFIG
 from zonecast.operators.cleaning import clean_trips
 from zonecast.streaming import monitor
+from zonecast.streaming.hours import count_open_hours, hour_input
 
 START = dt.datetime(2024, 1, 12)
 
@@ -63,3 +65,31 @@ def test_trips_after_their_hour_was_closed_end_the_stream(spark, trip, scratch):
     deliver(trip, f"{scratch}/feed/delivery=1", [2], [1] * 41)
     with pytest.raises(Exception, match="out of order"):
         monitor.monitor_forecasts(spark, f"{scratch}/feed", forecasts, f"{scratch}/out")
+
+
+def test_errors_are_watched_without_python_workers(spark):
+    hours = [START + dt.timedelta(hours=h) for h in range(4)]
+    rows = [(7, h, 2.0, 2, e, None, None, None) for h, e in zip(hours, (1.0, 9.0, 1.0, 5.0))] + [
+        (7, None, None, None, None, 1, 3.0, 0.0), (8, hours[0], 2.0, 1, 1.0, None, None, None)]
+    due = spark.createDataFrame(rows, """PULocationID long, pickup_hour timestamp_ntz, forecast double, actual_count long, error double,
+                                         n long, total double, excess double""")
+    watched = monitor.watch_errors(due, learn=2, slack=1.0, limit=2.0)
+    assert "Python" not in (plan := watched._jdf.queryExecution().executedPlan().toString()) and "Pandas" not in plan
+    got = {(r.PULocationID, r.pickup_hour): (r.grown, r.n, r.total, r.excess) for r in watched.collect()}
+    # Zone 7 goes on from one hour with an error of 3: its usual error is 2, and 9 is 7 above that.
+    assert got == {(7, hours[0]): (False, None, None, None), (7, hours[1]): (True, None, None, None),
+                   (7, hours[2]): (False, None, None, None), (7, hours[3]): (False, None, None, None),
+                   (7, None): (None, 2, 6.0, 0.0), (8, hours[0]): (False, None, None, None), (8, None): (None, 1, 1.0, 0.0)}
+
+
+def test_a_batch_of_trips_is_read_once(spark, trip, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    trips = hour_input(trip.withColumn("ingested_at", F.lit(landing(1))), DEFAULT_CONFIG)
+    count_open_hours(trips.mapInArrow(note, trips.schema), 0, scratch, 1.0)
+    assert read.value == 1

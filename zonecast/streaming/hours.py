@@ -53,9 +53,12 @@ def count_open_hours(batch: DataFrame, batch_id: int, root: str, disorder_hours:
     done = read_marker(spark, f"{root}/clock/{batch_id}")
     if done is not None:
         return before, int(done)
-    landed = batch.agg(F.max(F.unix_micros(INGESTED))).first()[0] or 0
-    fresh = batch.filter(F.unix_micros(INGESTED) <= F.col("__close_us")).groupBy(ZONE, HOUR, "__close_us").agg(
-        F.count(F.lit(1)).alias(COUNT), F.sum(FARE).alias("fare"), F.sum(DISTANCE).alias("distance")).filter(
+    in_time = F.unix_micros(INGESTED) <= F.col("__close_us")
+    counted = batch.groupBy(ZONE, HOUR, "__close_us").agg(
+        F.count_if(in_time).alias(COUNT), F.sum(F.when(in_time, F.col(FARE))).alias("fare"),
+        F.sum(F.when(in_time, F.col(DISTANCE))).alias("distance"), F.max(F.unix_micros(INGESTED)).alias("landed")).persist()
+    landed = counted.agg(F.max("landed")).first()[0] or 0
+    fresh = counted.filter(F.col(COUNT) > 0).drop("landed").filter(
         F.when(F.col("__close_us") >= before, True).otherwise(F.raise_error(F.lit(
             f"trips landed more than {disorder_hours} hours out of order, after their hour was closed")).cast("boolean")))
     if batch_id:
@@ -63,6 +66,7 @@ def count_open_hours(batch: DataFrame, batch_id: int, root: str, disorder_hours:
             F.col("__close_us") >= before).dropDuplicates([ZONE, HOUR]))
     fresh.groupBy(ZONE, HOUR, "__close_us").agg(*[F.sum(t).alias(t) for t in _TOTALS]).write.mode("append").parquet(
         f"{root}/open/batch_id={batch_id}")
+    counted.unpersist()
     now = max(before, landed - int(disorder_hours * _MICROS_PER_HOUR))
     write_marker(spark, f"{root}/clock/{batch_id}", str(now))
     return before, now

@@ -7,8 +7,7 @@ again after a stop changes nothing.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.config import COUNT, DEFAULT_CONFIG, HOUR, ZONE, DemandConfig
@@ -25,32 +24,34 @@ def current_forecasts(forecasts: DataFrame) -> DataFrame:
         F.col(ZONE).cast("long").alias(ZONE), HOUR).agg(F.max_by("forecast", "issued_at").alias("forecast"))
 
 
-def watch_errors(rows: pd.DataFrame, learn: int, slack: float, limit: float) -> pd.DataFrame:
-    """One zone's compared hours in order, after a row without an hour that holds its running error, if any.
+def watch_errors(due: DataFrame, learn: int, slack: float, limit: float) -> DataFrame:
+    """Each zone's compared hours and, in a row without an hour, its running error after them.
 
+    ``due`` holds such rows too: what is new, and the running error so far, if any.
     The mean error of the first ``learn`` hours is the usual one.  From then on, what
     errors exceed ``slack`` times the usual one by adds up, never below zero.  Beyond
     ``limit`` times the usual error the zone's error has grown, and it starts anew.
     """
-    rows = rows.sort_values(HOUR, na_position="first", ignore_index=True)
-    n, total, excess, grown = 0, 0.0, 0.0, []
-    for hour, error, *held in zip(rows[HOUR], rows["error"], rows["n"], rows["total"], rows["excess"]):
-        alarm = False
-        if pd.isna(hour):
-            n, total, excess = int(held[0]), float(held[1]), float(held[2])
-        elif n < learn:
-            n, total = n + 1, total + error
-        else:
-            usual = max(total / learn, 0.5)
-            excess = max(0.0, excess + error - slack * usual)
-            if alarm := excess > limit * usual:
-                n, total, excess = 0, 0.0, 0.0
-        grown.append(alarm)
-    rows["grown"] = grown
-    state = pd.DataFrame({ZONE: rows[ZONE].iloc[:1], "n": n, "total": total, "excess": excess})
-    columns = [c.split()[0] for c in COMPARED.split(", ")]
-    return pd.concat([rows.loc[rows[HOUR].notna(), columns], state])[[*columns, "n", "total", "excess"]].astype(
-        {"actual_count": "Int64", "n": "Int64", "grown": "boolean"})
+    def watch(held: Column, row: Column) -> Column:
+        state = lambda n, total, excess, grown: F.struct(
+            n.alias("n"), total.alias("total"), excess.alias("excess"), grown.alias("grown"))
+        usual = F.greatest(held["total"] / F.lit(learn), F.lit(0.5))
+        over = held["excess"] + row["error"] - F.lit(slack) * usual
+        excess = F.when((over > 0) & ~F.isnan(over), over).otherwise(F.lit(0.0))
+        return (F.when(held["n"] < learn, state(held["n"] + 1, held["total"] + row["error"], held["excess"], held["grown"]))
+                .when(excess > F.lit(limit) * usual,
+                      state(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0), F.array_append(held["grown"], row[HOUR])))
+                .otherwise(state(held["n"], held["total"], excess, held["grown"])))
+
+    running = {"n": "long", "total": "double", "excess": "double"}
+    start = F.struct(*[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in running.items()],
+                     F.array().cast("array<timestamp_ntz>").alias("grown"))
+    hour = F.when(F.col(HOUR).isNotNull(), F.struct(HOUR, "forecast", "actual_count", "error"))
+    zones = due.groupBy(ZONE).agg(F.sort_array(F.collect_list(hour)).alias("hours"), *[F.max(c).alias(c) for c in running])
+    return zones.select(ZONE, "hours", F.aggregate("hours", start, watch).alias("held")).select(
+        ZONE, "held", F.explode(F.concat("hours", F.array(F.lit(None)))).alias("row")).select(
+        ZONE, "row.*", F.array_contains("held.grown", F.col(f"row.{HOUR}")).alias("grown"),
+        *[F.when(F.col("row").isNull(), F.col(f"held.{c}")).alias(c) for c in running])
 
 
 def monitor_forecasts(spark: SparkSession, feed_dir: str, forecasts: DataFrame, root: str, cfg: DemandConfig = DEFAULT_CONFIG,
@@ -82,8 +83,7 @@ def monitor_forecasts(spark: SparkSession, feed_dir: str, forecasts: DataFrame,
                     F.col(HOUR).isNull()).dropDuplicates([ZONE]).drop("grown"), allowMissingColumns=True)
             else:
                 due = due.withColumns({c: F.lit(None).cast("double") for c in ("n", "total", "excess")})
-            due.groupBy(ZONE).applyInPandas(lambda rows: watch_errors(rows, learn, slack, limit), state).write.mode(
-                "append").parquet(compared)
+            watch_errors(due, learn, slack, limit).write.mode("append").parquet(compared)
         if not is_written(spark, alerts):
             spark.read.schema(state).parquet(compared).filter("grown").dropDuplicates([ZONE, HOUR]).drop(
                 "n", "total", "excess").write.mode("append").parquet(alerts)
